@@ -7,11 +7,10 @@ must persist something write it under a fresh run folder in the shared root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.operators import gold, laps, quality
 from paddock.plans.common import Tables, load_sql
-from paddock.sources import run_folder, write_table
+from paddock.sources import read_lap_lines, run_folder, write_table
 
 SILVER_RESULTS_COLUMNS = [
     "resultId", "raceId", "driverId", "constructorId", "grid", "position", "positionOrder", "points",
@@ -132,9 +131,7 @@ def enforce_result_keys(
         if not rejected.isEmpty():
             raise quality.IntegrityError("results rows failed key checks; nothing was written")
         write_table(results, f"{out_dir}/clean")
-        return spark.read.parquet(f"{out_dir}/clean").select("resultId").limit(0).withColumn(
-            "failed_check", F.lit(None).cast("string")
-        )
+        return spark.createDataFrame([], "resultId BIGINT, failed_check STRING")
     write_table(results if on_failure == "report" else clean, f"{out_dir}/clean")
     write_table(rejected, f"{out_dir}/rejected")
     return spark.read.parquet(f"{out_dir}/rejected")
@@ -147,3 +144,14 @@ def integrity_quarantine(spark: SparkSession, tables_dir: str, on_failure: str =
         spark, t["results"], t["races"], t["drivers"], t["constructors"],
         run_folder(spark, "quarantine"), on_failure,
     )
+
+
+def raw_lap_fastest_from_text(spark: SparkSession, text_path: str) -> DataFrame:
+    """Fastest lap per race and driver from raw comma-separated lap lines.
+
+    Header lines (wherever they repeat) and malformed lines are skipped inside
+    the JVM parse; only the milliseconds field is used, with no string fallback.
+    """
+    lines = spark.read.text(text_path)
+    parsed = read_lap_lines(lines).withColumnRenamed("milliseconds", "lap_time_ms")
+    return laps.fastest_lap(parsed)
