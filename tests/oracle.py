@@ -55,9 +55,13 @@ def duck_rows(tables_dir: str, sql: str, columns, digits: int = 6):
     return rows(records, columns, digits)
 
 
-def assert_matches(df, tables_dir: str, sql_name: str, digits: int = 6) -> None:
+def assert_matches_sql(df, tables_dir: str, sql: str, label: str, digits: int = 6) -> None:
     columns, got = spark_rows(df, digits)
-    want = duck_rows(tables_dir, load_sql(sql_name), columns, digits)
-    assert len(got) == len(want), f"{sql_name}: {len(got)} rows from Spark, {len(want)} from the reference SQL"
+    want = duck_rows(tables_dir, sql, columns, digits)
+    assert len(got) == len(want), f"{label}: {len(got)} rows from Spark, {len(want)} from the reference SQL"
     for g, w in zip(got, want):
-        assert g == w, f"{sql_name}: first difference\n spark {g}\n  want {w}"
+        assert g == w, f"{label}: first difference\n spark {g}\n  want {w}"
+
+
+def assert_matches(df, tables_dir: str, sql_name: str, digits: int = 6) -> None:
+    assert_matches_sql(df, tables_dir, load_sql(sql_name), sql_name, digits)
