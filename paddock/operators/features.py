@@ -1,9 +1,11 @@
 """Point-in-time model features: labels, rolling history, as-of standings, gaps.
 
 History is ordered by race date, then round, then raceId, never by id alone, and
-the current race never contributes to its own features. Per-season windows are
-partitioned by (entity, year), which the calendar bounds; history that crosses
-seasons is partitioned by entity.
+the current race never contributes to its own features. Windows over an
+entity's history (a driver races in most races) run through the skew-safe
+sequence helpers: rows are numbered per entity and windowed in bounded chunks,
+so no task holds one entity's whole history. Windows over one race are
+partitioned by race, which is bounded by the field size.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import lap_time_to_ms
+from paddock.operators import sequences
+from paddock.operators.sequences import CONTEXT, ORD
 
 DEFAULT_Q3_CUTOFF = 10
 HOLDOUT_YEARS = (2022, 2023, 2024)
@@ -42,12 +46,12 @@ def _with_race(df: DataFrame, races: DataFrame, cols=("date", "round", "year"))
 def rolling_q3_rate(qualifying: DataFrame, races: DataFrame, sessions: int = 5) -> DataFrame:
     """Share of top-ten sessions over the driver's previous ``sessions`` sessions."""
     rows = _with_race(qualifying, races).withColumn("in_q3", in_q3(F.col("position")))
-    w = (
-        Window.partitionBy("driverId")
-        .orderBy("date", "round", "raceId", "qualifyId")
-        .rowsBetween(-sessions, -1)
+    frame, w = sequences.with_lookback(rows, ["driverId"], ["date", "round", "raceId", "qualifyId"], sessions)
+    return (
+        frame.withColumn("q3_rate", F.avg("in_q3").over(w.rowsBetween(-sessions, -1)))
+        .filter(~F.col(CONTEXT))
+        .select("qualifyId", "raceId", "driverId", "q3_rate")
     )
-    return rows.select("qualifyId", "raceId", "driverId", F.avg("in_q3").over(w).alias("q3_rate"))
 
 
 def points_form(standings: DataFrame, races: DataFrame, entity: str, id_col: str, previous: int = 3) -> DataFrame:
@@ -55,12 +59,16 @@ def points_form(standings: DataFrame, races: DataFrame, entity: str, id_col: str
     ``previous`` races before each one (across seasons)."""
     rows = _with_race(standings, races)
     order = ["date", "round", "raceId", id_col]
-    in_season = Window.partitionBy(entity, "year").orderBy(*order)
-    race_points = F.col("points") - F.coalesce(F.lag("points").over(in_season), F.lit(0.0))
-    history = Window.partitionBy(entity).orderBy(*order).rowsBetween(-previous, -1)
+    season, w1 = sequences.with_lookback(rows, [entity, "year"], order, 1)
+    per_race = (
+        season.withColumn("race_points", F.col("points") - F.coalesce(F.lag("points").over(w1), F.lit(0.0)))
+        .filter(~F.col(CONTEXT))
+        .drop(ORD, sequences.CHUNK, CONTEXT)
+    )
+    history, w3 = sequences.with_lookback(per_race, [entity], order, previous)
     return (
-        rows.withColumn("race_points", race_points)
-        .withColumn("points_form", F.sum("race_points").over(history))
+        history.withColumn("points_form", F.sum("race_points").over(w3.rowsBetween(-previous, -1)))
+        .filter(~F.col(CONTEXT))
         .select(id_col, "raceId", entity, "race_points", "points_form")
     )
 
@@ -90,7 +98,8 @@ def circuit_podium_rate(results: DataFrame, races: DataFrame) -> DataFrame:
     """A constructor's podium share in earlier races at the same circuit.
 
     Results are first reduced to one row per race and constructor, so a
-    teammate's result in the same race cannot leak into the feature.
+    teammate's result in the same race cannot leak into the feature. Earlier
+    totals are running sums per (constructor, circuit).
     """
     per_race = (
         results.filter(F.col("constructorId").isNotNull())
@@ -98,58 +107,63 @@ def circuit_podium_rate(results: DataFrame, races: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("cars"), F.count_if(F.col("position").between(1, 3)).alias("podiums"))
     )
     rows = _with_race(per_race, races, ("circuitId", "date", "round"))
-    earlier = (
-        Window.partitionBy("constructorId", "circuitId")
-        .orderBy("date", "round", "raceId")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    totals = sequences.running_totals(
+        rows, ["constructorId", "circuitId"], ["date", "round", "raceId"],
+        {"_p": F.col("podiums"), "_c": F.col("cars")},
+    )
+    prior = F.col(ORD)
+    return totals.select(
+        "raceId", "constructorId", "circuitId", prior.alias("prior_races"),
+        F.when(prior > 0, F.col("_p_before") / F.col("_c_before")).alias("podium_rate"),
     )
-    prior_races = F.count(F.lit(1)).over(earlier)
-    rate = F.when(prior_races > 0, F.sum("podiums").over(earlier) / F.sum("cars").over(earlier))
-    return rows.select("raceId", "constructorId", "circuitId", prior_races.alias("prior_races"), rate.alias("podium_rate"))
 
 
 def pre_race_standing(results: DataFrame, driver_standings: DataFrame, races: DataFrame) -> DataFrame:
     """As-of lookup: the driver's latest standings of the same season strictly before each race.
 
-    Result rows (probes) and standings rows are unioned into one stream per
-    driver and season; ordering puts a race's probes before its own standings,
-    so ``last(..., ignorenulls)`` up to the probe sees only earlier races. The
-    largest standings id wins a tie at one race.
+    Result rows (probes) and standings rows form one ordered stream per driver
+    and season; a race's probes sort before its own standings and standings of
+    one race by id. A running count of standings rows numbers each standings
+    row, and tells each probe the number of the latest standings row before it;
+    an equi-join on (driver, season, number) fetches it.
     """
     probes = _with_race(results, races).select(
         "driverId", "year", "date", "round", "raceId",
         F.lit(0).alias("_kind"), F.col("resultId"), F.lit(None).cast("bigint").alias("_sid"),
-        F.lit(None).cast("struct<position:int,points:double>").alias("_standing"),
     )
     standings = _with_race(driver_standings, races).select(
         "driverId", "year", "date", "round", "raceId",
         F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("resultId"), F.col("driverStandingsId").alias("_sid"),
-        F.struct(F.col("position"), F.col("points")).alias("_standing"),
     )
-    w = (
-        Window.partitionBy("driverId", "year")
-        .orderBy("date", "round", "raceId", "_kind", "_sid")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = sequences.running_totals(
+        probes.unionByName(standings), ["driverId", "year"], ["date", "round", "raceId", "_kind", "_sid", "resultId"],
+        {"_is_standing": F.col("_kind")},
     )
-    latest = F.last("_standing", ignorenulls=True).over(w)
-    return (
-        probes.unionByName(standings)
-        .withColumn("_latest", latest)
-        .filter(F.col("_kind") == 0)
-        .select(
-            "resultId", "raceId", "driverId",
-            F.col("_latest.position").alias("pre_race_position"),
-            F.col("_latest.points").alias("pre_race_points"),
+    latest = (
+        numbered.filter(F.col("_kind") == 1)
+        .select("driverId", "year", F.col("_is_standing_before").alias("_n"), "_sid")
+        .join(
+            driver_standings.select(
+                F.col("driverStandingsId").alias("_sid"), F.col("position").alias("pre_race_position"),
+                F.col("points").alias("pre_race_points"),
+            ),
+            "_sid",
         )
+        .drop("_sid")
+    )
+    wanted = numbered.filter(F.col("_kind") == 0).select(
+        "resultId", "raceId", "driverId", "year", (F.col("_is_standing_before") - 1).alias("_n")
+    )
+    return wanted.join(latest, ["driverId", "year", "_n"], "left").select(
+        "resultId", "raceId", "driverId", "pre_race_position", "pre_race_points"
     )
 
 
 def prior_race_pit_stops(results: DataFrame, races: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Pit stops the driver made at their previous race with a results row (0 if none; NULL if no previous race)."""
     entries = _with_race(results.select("raceId", "driverId").distinct(), races, ("date", "round"))
-    prev = entries.withColumn(
-        "prev_raceId", F.lag("raceId").over(Window.partitionBy("driverId").orderBy("date", "round", "raceId"))
-    )
+    frame, w = sequences.with_lookback(entries, ["driverId"], ["date", "round", "raceId"], 1)
+    prev = frame.withColumn("prev_raceId", F.lag("raceId").over(w)).filter(~F.col(CONTEXT))
     stops = pit_stops.groupBy("raceId", "driverId").agg(F.count("stop").alias("_stops"))
     return prev.join(
         stops.select(F.col("raceId").alias("prev_raceId"), "driverId", "_stops"), ["prev_raceId", "driverId"], "left"
