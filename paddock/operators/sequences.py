@@ -8,7 +8,9 @@ most ``chunk`` rows and carry state across chunk boundaries:
 1. ``key_ordinals`` numbers each key's rows 0, 1, 2, ... in order without a
    per-key window: rows are range-partitioned on (key, order) and sorted within
    partitions, so ``monotonically_increasing_id`` follows the order; a small
-   table of (partition, key) counts gives each key's offset per partition.
+   table of (partition, key) counts gives each key's offset per partition. The
+   sorted rows are checkpointed to the shared checkpoint folder once, so the
+   range shuffle runs once and later stages never recompute it.
 2. ``with_lookback`` adds copies of the last ``k`` rows of each chunk to the
    next chunk as context, so a window over (key, chunk) sees the ``k`` rows
    before every row.
@@ -16,6 +18,10 @@ most ``chunk`` rows and carry state across chunk boundaries:
    chunk-local running sums plus the totals of earlier chunks (a small table of
    one row per key and chunk).
 
+The split is adaptive: one aggregate first measures the largest key group; when
+every group fits in one chunk, a plain per-key window is used (one shuffle), and
+the chunked path runs only when some key is hot.
+
 The order columns must identify rows uniquely within a key, so row numbers are
 deterministic and task retries reproduce them.
 """
@@ -25,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.sources.sinks import shared_root
+
 DEFAULT_CHUNK = 8192
 ORD = "_ord"
 CHUNK = "_chunk"
@@ -32,13 +40,25 @@ CONTEXT = "_context"
 _PARTITION_BITS = 33
 
 
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the largest key group (map-side combined count, one scalar to the driver)."""
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
+def _fits(df: DataFrame, keys: list[str], chunk: int) -> bool:
+    return largest_group(df, keys) <= chunk
+
+
 def key_ordinals(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add ``_ord``: the 0-based position of each row among its key's rows, in ``order``."""
+    shared_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), _PARTITION_BITS))
+        .checkpoint(eager=True)
     )
     # One row per (range partition, key): bounded by partitions plus distinct keys.
     spans = ranged.groupBy("_pid", *keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -61,6 +81,12 @@ def with_lookback(
     """
     if k >= chunk:
         raise ValueError("look-back must be shorter than the chunk")
+    if _fits(df, keys, chunk):
+        plain = Window.partitionBy(*keys).orderBy(*order)
+        frame = df.withColumns(
+            {ORD: F.row_number().over(plain) - 1, CHUNK: F.lit(0).cast("bigint"), CONTEXT: F.lit(False)}
+        )
+        return frame, Window.partitionBy(*keys, CHUNK).orderBy(ORD)
     rows = key_ordinals(df, keys, order).withColumn(CHUNK, F.floor(F.col(ORD) / chunk))
     carried = (
         rows.filter(F.col(ORD) % chunk >= chunk - k)
@@ -79,6 +105,15 @@ def running_totals(
     Also keeps ``_ord`` (the number of earlier rows). Sums are chunk-local running
     sums plus the totals of earlier chunks.
     """
+    if _fits(df, keys, chunk):
+        plain = Window.partitionBy(*keys).orderBy(*order)
+        earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumns(
+            {
+                ORD: F.row_number().over(plain) - 1,
+                **{f"{n}_before": F.coalesce(F.sum(e).over(earlier), F.lit(0)) for n, e in sums.items()},
+            }
+        )
     rows = key_ordinals(df.withColumns(sums), keys, order).withColumn(CHUNK, F.floor(F.col(ORD) / chunk))
     local = Window.partitionBy(*keys, CHUNK).orderBy(ORD).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns({f"_local_{n}": F.coalesce(F.sum(n).over(local), F.lit(0)) for n in sums})

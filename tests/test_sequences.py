@@ -24,7 +24,7 @@ def skewed(spark):
     return spark.createDataFrame(rows, "k BIGINT, t INT, id BIGINT, v INT").repartition(7)
 
 
-@pytest.mark.parametrize("chunk", [3, 16, 1000])
+@pytest.mark.parametrize("chunk", [3, 16, 1000, 100_000])
 def test_ordinals_and_lookback_match_plain_windows(spark, skewed, chunk):
     k = 2
     frame, w = sequences.with_lookback(skewed, ["k"], ["t", "id"], k, chunk=chunk)
@@ -45,7 +45,7 @@ def test_ordinals_and_lookback_match_plain_windows(spark, skewed, chunk):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-@pytest.mark.parametrize("chunk", [2, 50])
+@pytest.mark.parametrize("chunk", [2, 50, 100_000])
 def test_running_totals_match_plain_windows(spark, skewed, chunk):
     got = sequences.running_totals(skewed, ["k"], ["t", "id"], {"s": F.coalesce(F.col("v"), F.lit(0))}, chunk=chunk)
     plain = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
