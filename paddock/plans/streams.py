@@ -27,6 +27,7 @@ RACE_KEYS = ["raceId", "lap", "driverId"]
 @dataclass
 class Replay:
     root: str
+    slices: int = 0
 
     @property
     def staging(self) -> str:
@@ -48,13 +49,18 @@ def lap_events_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.lap_events(t.laps_s, t["races"], t["pit_stops"])
 
 
+def stage_replay(spark: SparkSession, tables_dir: str, replay: "Replay", n_files: int) -> None:
+    races = Tables(spark, tables_dir)["races"]
+    replay.slices = ev.stage_events(lap_events_of(spark, tables_dir), replay.staging, ev.event_time_cuts(races, n_files))
+
+
 def prepare_replay(spark: SparkSession, tables_dir: str, job: str, n_files: int = REPLAY_FILES,
                    publish: bool = True) -> Replay:
     """Stage lap events by event-time slice and (optionally) publish all slices as stream files."""
     replay = Replay(run_folder(spark, job))
-    ev.stage_slices(spark, lap_events_of(spark, tables_dir), replay.staging, n_files)
+    stage_replay(spark, tables_dir, replay, n_files)
     if publish:
-        ev.publish_slices(spark, replay.staging, replay.input, range(n_files))
+        ev.publish_slices(spark, replay.staging, replay.input, range(replay.slices))
     return replay
 
 
@@ -115,7 +121,10 @@ def stream_late_drop(spark: SparkSession, tables_dir: str, n_files: int = REPLAY
     first = arrival.groupBy("raceId", "driverId", "lap").agg(F.min("_arrival").alias("_arrival"))
     events = ev.lap_events(t.laps_s, t["races"], t["pit_stops"]).join(first, ["raceId", "driverId", "lap"])
     replay = Replay(run_folder(spark, "late_drop"))
-    staged = events.repartitionByRange(n_files, "_arrival").withColumn("slice", F.spark_partition_id()).drop("_arrival")
+    qs = [i / n_files for i in range(1, n_files)]
+    cuts = sorted(set(arrival.agg(F.percentile_approx("_arrival", qs, 10_000).alias("q")).first()["q"]))
+    slice_no = sum((F.when(F.col("_arrival") >= F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+    staged = events.withColumn("slice", slice_no.cast("int")).drop("_arrival")
     staged.write.mode("overwrite").partitionBy("slice").parquet(replay.staging)
     ev.publish_slices(spark, replay.staging, replay.input, range(n_files))
     q = (
@@ -137,16 +146,11 @@ def stream_late_drop(spark: SparkSession, tables_dir: str, n_files: int = REPLAY
 
 
 def _run_race_queries(spark: SparkSession, replay: Replay, pit_window: int) -> None:
-    """Audit log, race-table sink and per-car leaderboard sink over the published files."""
+    """Audit log, plus one stateful query feeding the race-table and per-car leaderboard sinks."""
     _audit(spark, replay)
     updates = race_state.race_updates(ev.lap_event_stream(spark, replay.input), pit_window, WATERMARK)
-    sinks.run_to_end(sinks.start_keyed_sink(updates, replay.sink("race"), replay.checkpoint("race")))
-    board = race_state.race_updates(ev.lap_event_stream(spark, replay.input), pit_window, WATERMARK)
-    sinks.run_to_end(
-        sinks.start_keyed_sink(
-            board, replay.sink("leaderboard"), replay.checkpoint("leaderboard"), reduce=sinks.latest_lap_per_car
-        )
-    )
+    targets = {replay.sink("race"): None, replay.sink("leaderboard"): sinks.latest_lap_per_car}
+    sinks.run_to_end(sinks.start_fan_out(updates, targets, replay.checkpoint("race")))
 
 
 def race_table(spark: SparkSession, tables_dir: str, pit_window: int = race_state.DEFAULT_PIT_WINDOW) -> DataFrame:
@@ -202,7 +206,7 @@ def stream_restart(spark: SparkSession, tables_dir: str, n_files: int = 4, stops
     checkpoints, and return the audit log (each row exactly once)."""
     replay = prepare_replay(spark, tables_dir, "restart", n_files, publish=False)
     published = 0
-    for upto in (*stops, n_files):
+    for upto in (*stops, replay.slices):
         ev.publish_slices(spark, replay.staging, replay.input, range(published, upto))
         published = upto
         _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW)

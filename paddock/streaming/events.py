@@ -20,7 +20,6 @@ from pyspark.sql.types import (
 )
 
 from paddock.functions import clock_time_to_seconds
-from paddock.operators.laps import reduce_laps
 
 LAP_EVENT_DDL = (
     "raceId BIGINT, driverId BIGINT, lap INT, lap_time_ms INT, cumulative_ms BIGINT, "
@@ -51,45 +50,74 @@ def race_starts(races: DataFrame) -> DataFrame:
 def lap_events(silver_laps: DataFrame, races: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """One event per (race, driver, lap) of races with a known start.
 
-    The running sum is a window per race and driver, a group bounded by race
-    length. The pit flag is a left join to the distinct pit keys.
+    Everything here is keyed by race, and one race is a bounded group, so lap
+    rows, pit keys and race starts are hash-partitioned once by ``raceId``; the
+    per-lap reduction (smallest time, any pit stop), the join to the race start
+    and the running sum per driver all reuse that partitioning without another
+    shuffle.
     """
-    laps = reduce_laps(silver_laps).join(race_starts(races), "raceId")
+    laps = silver_laps.select("raceId", "driverId", "lap", "lap_time_ms", F.lit(False).alias("_pit"))
+    pits = pit_stops.select(
+        "raceId", "driverId", "lap", F.lit(None).cast("int").alias("lap_time_ms"), F.lit(True).alias("_pit")
+    )
+    per_lap = (
+        laps.unionByName(pits)
+        .repartition("raceId")
+        .groupBy("raceId", "driverId", "lap")
+        .agg(F.min("lap_time_ms").alias("lap_time_ms"), F.max("_pit").alias("pit_flag"))
+        .filter(F.col("lap_time_ms").isNotNull())
+    )
+    timed = per_lap.join(race_starts(races).repartition("raceId"), "raceId")
     running = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
-    pits = pit_stops.select("raceId", "driverId", "lap").distinct().withColumn("pit_flag", F.lit(True))
     return (
-        laps.withColumn("cumulative_ms", F.sum("lap_time_ms").over(running).cast("bigint"))
+        timed.withColumn("cumulative_ms", F.sum("lap_time_ms").over(running).cast("bigint"))
         .withColumn("lap_timestamp", F.timestamp_millis(F.col("start_ms") + F.col("cumulative_ms")))
-        .join(pits, ["raceId", "driverId", "lap"], "left")
-        .select(
-            "raceId", "driverId", "lap", F.col("lap_time_ms").cast("int"), "cumulative_ms", "lap_timestamp",
-            F.coalesce(F.col("pit_flag"), F.lit(False)).alias("pit_flag"),
-        )
+        .select("raceId", "driverId", "lap", F.col("lap_time_ms").cast("int"), "cumulative_ms", "lap_timestamp", "pit_flag")
     )
 
 
-def slice_by_event_time(events: DataFrame, n_slices: int) -> DataFrame:
-    """Add ``slice`` 0..n-1: contiguous, balanced event-time ranges (range partitioning by sampling)."""
-    return events.repartitionByRange(n_slices, "lap_timestamp", "raceId", "driverId", "lap").withColumn(
-        "slice", F.spark_partition_id()
-    )
+def event_time_cuts(races: DataFrame, n_slices: int) -> list[int]:
+    """``n_slices - 1`` cut points (epoch ms) at quantiles of race start times.
 
+    Races carry a similar number of laps, so start-time quantiles balance the
+    slices; computing them scans only the races table, never the laps.
+    """
+    if n_slices <= 1:
+        return []
+    qs = [i / n_slices for i in range(1, n_slices)]
+    row = race_starts(races).agg(F.percentile_approx("start_ms", qs, 10_000).alias("q")).first()
+    return sorted(set(row["q"] or []))
 
-def stage_slices(spark: SparkSession, events: DataFrame, staging: str, n_slices: int) -> int:
+
+def slice_of(cuts: list[int]) -> F.Column:
+    """Slice number of an event: how many cut points lie at or before its event time."""
+    ms = F.unix_millis(F.col("lap_timestamp"))
+    return sum((F.when(ms >= F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+
+
+def stage_events(events: DataFrame, staging: str, cuts: list[int]) -> int:
     """Write events once, partitioned by event-time slice; returns the number of slices."""
-    slice_by_event_time(events, n_slices).write.mode("overwrite").partitionBy("slice").parquet(staging)
-    return n_slices
+    events.withColumn("slice", slice_of(cuts)).write.mode("overwrite").partitionBy("slice").parquet(staging)
+    return len(cuts) + 1
 
 
 def publish_slices(spark: SparkSession, staging: str, folder: str, slices) -> None:
     """Append the given staged slices to a stream folder, one file per slice, in order.
 
     Each slice is its own write, so file modification times follow event time and
-    a file stream with one file per trigger replays them in order.
+    a file stream with one file per trigger replays them in order; each write
+    reads only its slice's partition folder.
     """
     staged = spark.read.schema(LAP_EVENT_DDL + ", slice INT").parquet(staging)
     for s in slices:
-        staged.filter(F.col("slice") == s).select(*LAP_EVENT_COLUMNS).coalesce(1).write.mode("append").parquet(folder)
+        (
+            staged.filter(F.col("slice") == s)
+            .select(*LAP_EVENT_COLUMNS)
+            .sortWithinPartitions("lap_timestamp")
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(folder)
+        )
 
 
 def lap_event_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:

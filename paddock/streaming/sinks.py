@@ -43,6 +43,35 @@ def epoch_writer(path: str, reduce=None):
     return write
 
 
+def fan_out_writer(targets: dict[str, object]):
+    """A ``foreachBatch`` function writing one micro-batch to several keyed sinks.
+
+    ``targets`` maps a sink folder to a reduce function (or None). The batch is
+    persisted while it is written so the stateful step upstream runs once.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            for path, reduce in targets.items():
+                rows = reduce(batch) if reduce else batch
+                rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def start_fan_out(stream: DataFrame, targets: dict[str, object], checkpoint: str, output_mode: str = "update"):
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(fan_out_writer(targets))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def start_keyed_sink(
     stream: DataFrame, path: str, checkpoint: str, output_mode: str = "update", reduce=None
 ) -> StreamingQuery:
