@@ -6,9 +6,9 @@ point and its Parquet files cut the lineage. The whole run shares one
 so a rerun replaces rather than appends.
 
 Layout: Bronze keeps sources as landed (races by year). Silver tables keyed by
-race gain ``year`` and are partitioned by it, range-clustered on
-(year, raceId) so each write task covers a narrow slice and writes few files.
-Gold's fact is partitioned by year; dimensions are single tables.
+race gain ``year`` and are partitioned by it, rebalanced by year before the
+write so each task writes one folder and a large season is split across tasks.
+Gold's fact is partitioned the same way; dimensions are single tables.
 """
 
 from __future__ import annotations
@@ -16,18 +16,19 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.operators import cleaning, gold, quality
 from paddock.sources import (
     SOURCE_TABLES,
     audit_columns,
+    counts_frame,
     read_sources,
+    run_concurrently,
     run_folder,
     run_timestamp,
     source_path,
-    table_count,
     union_all,
+    write_counted,
     write_table,
 )
 
@@ -36,10 +37,11 @@ GOLD_TABLES = ("fact_race_result", "dim_driver", "dim_constructor", "dim_circuit
 
 @dataclass
 class Lake:
-    """Folder layout of one lakehouse run."""
+    """Folder layout of one lakehouse run, and the rows written per layer and table."""
 
     root: str
     ingested_at: object = field(default_factory=run_timestamp)
+    counts: dict = field(default_factory=dict)
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -52,12 +54,13 @@ def land_bronze(spark: SparkSession, tables_dir: str, lake: Lake, fmt: str = "pa
     the job with nothing written.
     """
     sources = read_sources(spark, tables_dir, SOURCE_TABLES, fmt)
-    paths = {}
-    for name, df in sources.items():
+    paths = {name: lake.path("bronze", name) for name in sources}
+
+    def land(name: str, df: DataFrame):
         stamped = df.withColumns(audit_columns(lake.ingested_at, source_path(tables_dir, name, fmt)))
-        path = lake.path("bronze", name)
-        write_table(stamped, path, partition_by=["year"] if name == "races" else None)
-        paths[name] = path
+        return lambda: write_counted(stamped, paths[name], partition_by=["year"] if name == "races" else None)
+
+    lake.counts["bronze"] = run_concurrently({name: land(name, df) for name, df in sources.items()})
     return paths
 
 
@@ -69,15 +72,16 @@ def publish_silver(spark: SparkSession, bronze: dict[str, DataFrame], lake: Lake
     """Clean Bronze into Silver; tables keyed by race gain ``year`` and are partitioned by it."""
     silver = {name: cleaning.to_silver(name, df) for name, df in bronze.items()}
     races = silver["races"]
-    paths = {}
-    for name, df in silver.items():
-        path = lake.path("silver", name)
+    paths = {name: lake.path("silver", name) for name in silver}
+
+    def publish(name: str, df: DataFrame):
         if "raceId" in df.columns:
-            df = cleaning.attach_year(df, races)
-            write_table(df, path, partition_by=["year"], cluster_by=["year", "raceId"])
-        else:
-            write_table(df, path)
-        paths[name] = path
+            return lambda: write_counted(
+                cleaning.attach_year(df, races), paths[name], partition_by=["year"], rebalance=True
+            )
+        return lambda: write_counted(df, paths[name])
+
+    lake.counts["silver"] = run_concurrently({name: publish(name, df) for name, df in silver.items()})
     return paths
 
 
@@ -100,14 +104,15 @@ def build_gold(spark: SparkSession, silver: dict[str, DataFrame], surfaces: dict
 def publish_gold(spark: SparkSession, silver: dict[str, DataFrame], lake: Lake) -> dict[str, str]:
     """Write the star schema and register the written tables as SQL views."""
     tables = build_gold(spark, silver)
-    paths = {}
-    for name, df in tables.items():
-        path = lake.path("gold", name)
+    paths = {name: lake.path("gold", name) for name in tables}
+
+    def publish(name: str, df: DataFrame):
         if name == "fact_race_result":
-            write_table(df, path, partition_by=["year"], cluster_by=["year", "raceId"])
-        else:
-            write_table(df, path)
-        paths[name] = path
+            return lambda: write_counted(df, paths[name], partition_by=["year"], rebalance=True)
+        return lambda: write_counted(df, paths[name])
+
+    lake.counts["gold"] = run_concurrently({name: publish(name, df) for name, df in tables.items()})
+    for name, path in paths.items():
         spark.read.parquet(path).createOrReplaceTempView(name)
     return paths
 
@@ -121,8 +126,9 @@ def write_integrity_report(spark: SparkSession, silver: dict[str, DataFrame], la
     return path
 
 
-def layer_counts(spark: SparkSession, layer: str, paths: dict[str, str]) -> DataFrame:
-    return union_all([table_count(spark, p, layer=layer, table_name=name) for name, p in paths.items()])
+def layer_counts(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
+    """Rows written per table of a layer, as observed during the writes."""
+    return counts_frame(spark, lake.counts[layer], layer=layer)
 
 
 def run_medallion(spark: SparkSession, tables_dir: str, root: str | None = None, fmt: str = "parquet"):
@@ -139,27 +145,25 @@ def run_medallion(spark: SparkSession, tables_dir: str, root: str | None = None,
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land all sources as Bronze; one row per table with the rows landed."""
     lake = Lake(run_folder(spark, "bronze"))
-    paths = land_bronze(spark, tables_dir, lake)
-    return layer_counts(spark, "bronze", paths).drop("layer")
+    land_bronze(spark, tables_dir, lake)
+    return layer_counts(spark, lake, "bronze").drop("layer")
 
 
 def silver_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land Bronze, clean it into Silver; one row per Silver table with its row count."""
     lake = Lake(run_folder(spark, "silver"))
     bronze_paths = land_bronze(spark, tables_dir, lake)
-    silver_paths = publish_silver(spark, read_layer(spark, bronze_paths), lake)
-    return layer_counts(spark, "silver", silver_paths).drop("layer")
+    publish_silver(spark, read_layer(spark, bronze_paths), lake)
+    return layer_counts(spark, lake, "silver").drop("layer")
 
 
 def gold_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the whole chain and report the four Gold tables' row counts."""
-    _, paths = run_medallion(spark, tables_dir, run_folder(spark, "gold"))
-    return layer_counts(spark, "gold", paths["gold"]).drop("layer")
+    lake, _ = run_medallion(spark, tables_dir, run_folder(spark, "gold"))
+    return layer_counts(spark, lake, "gold").drop("layer")
 
 
 def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the full chain; one row per written table: (layer, table_name, row_count)."""
-    _, paths = run_medallion(spark, tables_dir)
-    return union_all([layer_counts(spark, layer, p) for layer, p in paths.items()]).select(
-        "layer", "table_name", F.col("row_count")
-    )
+    lake, _ = run_medallion(spark, tables_dir)
+    return union_all([layer_counts(spark, lake, layer) for layer in ("bronze", "silver", "gold")])

@@ -16,7 +16,16 @@ from paddock.sources.schemas import (
     SOURCE_TABLES,
     source_schema,
 )
-from paddock.sources.sinks import run_folder, shared_root, table_count, union_all, write_table
+from paddock.sources.sinks import (
+    counts_frame,
+    run_concurrently,
+    run_folder,
+    shared_root,
+    table_count,
+    union_all,
+    write_counted,
+    write_table,
+)
 
 __all__ = [
     "CSV_OPTIONS",
@@ -25,6 +34,9 @@ __all__ = [
     "SOURCE_DDL",
     "SOURCE_TABLES",
     "audit_columns",
+    "counts_frame",
+    "run_concurrently",
+    "write_counted",
     "read_lap_lines",
     "read_source",
     "read_sources",

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,18 +45,20 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     dynamic: bool = False,
-    cluster_by: list[str] | None = None,
+    rebalance: bool = False,
 ) -> None:
     """Overwrite a Parquet table.
 
     ``partition_by`` lays folders out by those columns. ``dynamic`` replaces only
     the partitions present in ``df`` (an incremental reload); the default static
-    mode replaces the whole table (a full rebuild). ``cluster_by`` range-partitions
-    rows first so each write task covers a narrow key range and writes few files
-    per folder, with AQE choosing the task count.
+    mode replaces the whole table (a full rebuild). ``rebalance`` groups rows by
+    the partition columns with Spark's REBALANCE hint, so each write task covers
+    one folder and writes few files; adaptive execution splits an oversized
+    folder (a hot season) across tasks and merges small ones, without a sampling
+    pass.
     """
-    if cluster_by:
-        df = df.repartitionByRange(*[F.col(c) for c in cluster_by])
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
@@ -63,6 +66,36 @@ def write_table(
     writer.save(path)
 
 
+def write_counted(df: DataFrame, path: str, **kwargs) -> int:
+    """Write a table like :func:`write_table` and return the rows written.
+
+    The count is observed during the write itself (``DataFrame.observe``), so no
+    second pass over the table is needed.
+    """
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, **kwargs)
+    return int(seen.get["rows"])
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent driver-side job submissions concurrently; {name: result}.
+
+    Spark schedules jobs from several threads side by side, so many small table
+    writes share the cluster instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def counts_frame(spark: SparkSession, counts: dict[str, int], **labels: str) -> DataFrame:
+    """A small table of (labels..., table_name, row_count) from observed write counts."""
+    names = [*labels, "table_name", "row_count"]
+    rows = [(*labels.values(), name, int(n)) for name, n in counts.items()]
+    ddl = ", ".join([*(f"{k} STRING" for k in labels), "table_name STRING", "row_count BIGINT"])
+    return spark.createDataFrame(rows, ddl).select(*names)
+
+
 def table_count(spark: SparkSession, path: str, **labels: str) -> DataFrame:
     """Row count of a written table as a one-row DataFrame, labelled (lazy)."""
     counted = spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
