@@ -351,3 +351,38 @@ def circuit_driver_reach(results: DataFrame, races: DataFrame, rsd: float = 0.01
         F.count(F.lit(1)).alias("starts"),
         F.approx_count_distinct("driverId", rsd).alias("drivers_approx"),
     )
+
+
+def constructor_reliability(results: DataFrame, races: DataFrame, finish_status: DataFrame, mechanical=None) -> DataFrame:
+    """Mechanical failures per constructor and season: starts, failures and failure rate."""
+    mech = [m.lower() for m in (mechanical or MECHANICAL_STATUSES)]
+    status = F.broadcast(finish_status.select("statusId", _fold(F.col("status")).isin(mech).alias("_mech")))
+    rows = results_with_race(results.filter(F.col("constructorId").isNotNull()), races, ("year",)).join(
+        status, "statusId", "left"
+    )
+    return (
+        rows.groupBy("constructorId", "year")
+        .agg(
+            F.count(F.lit(1)).alias("starts"),
+            F.count_if(F.coalesce(F.col("_mech"), F.lit(False))).alias("mechanical_failures"),
+        )
+        .withColumn("failure_rate", F.col("mechanical_failures") / F.col("starts"))
+    )
+
+
+def qualifying_to_race_pace(qualifying: DataFrame, fastest_laps: DataFrame) -> DataFrame:
+    """Per race and driver: best qualifying time against fastest race lap, and their difference.
+
+    ``qualifying`` is Silver qualifying (the row with the smallest qualifyId per
+    race and driver is used); ``fastest_laps`` is the fastest lap per entry.
+    """
+    best = (
+        qualifying.filter(F.col("best_qualifying_ms").isNotNull())
+        .groupBy("raceId", "driverId")
+        .agg(F.min(F.struct("qualifyId", "best_qualifying_ms")).alias("_q"))
+        .select("raceId", "driverId", F.col("_q.best_qualifying_ms").alias("best_qualifying_ms"))
+    )
+    return best.join(fastest_laps.select("raceId", "driverId", "fastest_lap_ms"), ["raceId", "driverId"]).select(
+        "raceId", "driverId", "best_qualifying_ms", "fastest_lap_ms",
+        (F.col("fastest_lap_ms") - F.col("best_qualifying_ms")).alias("pace_delta_ms"),
+    )

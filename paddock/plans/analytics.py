@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import insights
+from paddock.operators.laps import fastest_lap
 from paddock.plans.common import Tables
 
 
@@ -78,3 +79,15 @@ def circuit_driver_reach_approx(spark: SparkSession, tables_dir: str) -> DataFra
     """Starts and approximate distinct drivers per circuit."""
     t = Tables(spark, tables_dir)
     return insights.circuit_driver_reach(t["results"], t["races"])
+
+
+def constructor_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mechanical failure rate per constructor and season."""
+    t = Tables(spark, tables_dir)
+    return insights.constructor_reliability(t["results"], t["races"], t["finish_status"])
+
+
+def qualifying_to_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap between a driver's best qualifying time and fastest race lap, per race."""
+    t = Tables(spark, tables_dir)
+    return insights.qualifying_to_race_pace(t.qualifying_s, fastest_lap(t.laps_s))
