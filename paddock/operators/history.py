@@ -73,3 +73,22 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, as_of: str, key: str, tracke
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Keyed merge: rows of ``updates`` replace matching keys of ``target``; new keys are inserted."""
     return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*target.columns))
+
+
+def merge_into_partitions(
+    spark, table_path: str, updates: DataFrame, keys: list[str], partition_by: list[str], staging: str
+) -> None:
+    """Upsert ``updates`` into a partitioned Parquet table, rewriting only the partitions they touch.
+
+    The touched partitions of the table are merged with the updates and written
+    to ``staging``; the staged rows then replace exactly those partitions with a
+    dynamic partition overwrite. The table is never read and overwritten by the
+    same job, and repeating the merge gives the same table. ``keys`` must
+    include the partition columns' source, so a key always maps to one partition.
+    """
+    table = spark.read.parquet(table_path)
+    touched = updates.select(*[F.col(c).alias(f"_t_{c}") for c in partition_by]).distinct()
+    same = reduce(lambda a, b: a & b, [table[c].eqNullSafe(touched[f"_t_{c}"]) for c in partition_by])
+    current = table.join(touched, same, "left_semi")
+    write_table(upsert(current, updates, keys), staging, partition_by=partition_by)
+    reload_partitions(spark.read.schema(table.schema).parquet(staging).select(*table.columns), table_path, partition_by)

@@ -274,3 +274,14 @@ def test_quarantine_fail_mode_writes_nothing(spark):
     rejected = enforce_result_keys(spark, results, races, drivers, teams, out, "quarantine")
     assert [(r.resultId, r.failed_check) for r in rejected.collect()] == [(2, "race")]
     assert [r.resultId for r in spark.read.parquet(f"{out}/clean").collect()] == [1]
+
+
+def test_partition_merge_rewrites_touched_partitions_only(spark):
+    root = run_folder(spark, "test_merge")
+    rows = [(1, 1, None, 10), (2, 1, None, 20), (3, 1, 2000, 30), (4, 1, 2001, 40)]
+    write_table(spark.createDataFrame(rows, "raceId BIGINT, lap INT, year INT, v INT"), f"{root}/t", ["year"])
+    updates = spark.createDataFrame([(1, 1, None, 11), (5, 1, 2000, 50)], "raceId BIGINT, lap INT, year INT, v INT")
+    for i in range(2):
+        history.merge_into_partitions(spark, f"{root}/t", updates, ["raceId", "lap"], ["year"], f"{root}/s{i}")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/t").select("raceId", "lap", "year", "v").collect())
+    assert got == [(1, 1, None, 11), (2, 1, None, 20), (3, 1, 2000, 30), (4, 1, 2001, 40), (5, 1, 2000, 50)]
