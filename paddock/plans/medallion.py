@@ -127,7 +127,7 @@ def write_integrity_report(spark: SparkSession, silver: dict[str, DataFrame], la
 
 
 def layer_counts(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
-    """Rows written per table of a layer, as observed during the writes."""
+    """Rows written per table of a layer, counted from the written files."""
     return counts_frame(spark, lake.counts[layer], layer=layer)
 
 

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -69,12 +69,11 @@ def write_table(
 def write_counted(df: DataFrame, path: str, **kwargs) -> int:
     """Write a table like :func:`write_table` and return the rows written.
 
-    The count is observed during the write itself (``DataFrame.observe``), so no
-    second pass over the table is needed.
+    The count reads the written files back (a scan that needs no columns), so
+    it reports what landed rather than recomputing the input.
     """
-    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, **kwargs)
-    return int(seen.get["rows"])
+    write_table(df, path, **kwargs)
+    return int(df.sparkSession.read.parquet(path).count())
 
 
 def run_concurrently(tasks: dict, workers: int = 4) -> dict:
@@ -89,7 +88,7 @@ def run_concurrently(tasks: dict, workers: int = 4) -> dict:
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], **labels: str) -> DataFrame:
-    """A small table of (labels..., table_name, row_count) from observed write counts."""
+    """A small table of (labels..., table_name, row_count) from counts of written tables."""
     names = [*labels, "table_name", "row_count"]
     rows = [(*labels.values(), name, int(n)) for name, n in counts.items()]
     ddl = ", ".join([*(f"{k} STRING" for k in labels), "table_name STRING", "row_count BIGINT"])
