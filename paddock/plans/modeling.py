@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from paddock.models import metrics, pipelines
 from paddock.models.pipelines import PODIUM_SPEC, Q3_SPEC
 from paddock.operators import features
 from paddock.plans.common import Tables
-from paddock.sources import run_folder, write_table
+from paddock.sources import run_folder, shared_root, write_table
 
 TRAIN_BEFORE = features.HOLDOUT_YEARS[0]
 PODIUM_GRID = [
@@ -92,9 +94,6 @@ def _split(df: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Imputed, encoded feature vectors of both models' rows (steps fitted on training rows)."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.functions import vector_to_array
-
     t = Tables(spark, tables_dir)
     frames = []
     for name, spec, table in (("q3", Q3_SPEC, q3_features(t)), ("podium", PODIUM_SPEC, podium_features(t))):
@@ -138,8 +137,15 @@ def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.calibration_curve(q3_rate_predictions(spark, tables_dir))
 
 
+def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Checkpoint a model table once: each pipeline stage's fit then scans it instead of
+    recomputing the feature plan, and the lineage is cut."""
+    shared_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def _fit_and_score(spark: SparkSession, tables_dir: str, spec, table_fn, classifier) -> DataFrame:
-    train, test = _split(table_fn(Tables(spark, tables_dir)), spec.label)
+    train, test = _split(_materialized(spark, table_fn(Tables(spark, tables_dir))), spec.label)
     model = pipelines.fit(train, spec, classifier)
     return pipelines.score(model, test, spec)
 
@@ -161,9 +167,9 @@ def podium_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance per input of the fitted podium model, one-hot slots summed per column."""
-    train, _ = _split(podium_features(Tables(spark, tables_dir)), PODIUM_SPEC.label)
+    train, _ = _split(_materialized(spark, podium_features(Tables(spark, tables_dir))), PODIUM_SPEC.label)
     model = pipelines.fit(train, PODIUM_SPEC, pipelines.boosted_trees())
-    transformed = model.transform(pipelines.prepare(train.limit(1), PODIUM_SPEC))
+    transformed = model.transform(pipelines.prepare(train, PODIUM_SPEC))
     return pipelines.importance_frame(spark, pipelines.grouped_importances(model, transformed, PODIUM_SPEC))
 
 
@@ -178,7 +184,7 @@ def _cv_rows(spark: SparkSession, results: list[tuple[dict, float]]) -> DataFram
 
 def podium_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold, race-grouped grid search for the podium model; the refit best model is saved."""
-    train, _ = _split(podium_features(Tables(spark, tables_dir)), PODIUM_SPEC.label)
+    train, _ = _split(_materialized(spark, podium_features(Tables(spark, tables_dir))), PODIUM_SPEC.label)
     best, results = pipelines.cross_validate(train, PODIUM_SPEC, pipelines.boosted_trees(), PODIUM_GRID)
     best.write().overwrite().save(f"{run_folder(spark, 'podium_cv')}/model")
     return _cv_rows(spark, results)
@@ -220,7 +226,7 @@ def podium_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = pipelines.cross_validate(train, PODIUM_SPEC, pipelines.boosted_trees(), PODIUM_GRID)
     model.write().overwrite().save(f"{out}/model")
     write_table(pipelines.score(model, test, PODIUM_SPEC), f"{out}/predictions")
-    transformed = model.transform(pipelines.prepare(train.limit(1), PODIUM_SPEC))
+    transformed = model.transform(pipelines.prepare(train, PODIUM_SPEC))
     importances = pipelines.importance_frame(spark, pipelines.grouped_importances(model, transformed, PODIUM_SPEC))
     write_table(importances, f"{out}/feature_importance")
     auc = _auc(spark.read.parquet(f"{out}/predictions"))
