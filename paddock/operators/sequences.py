@@ -41,7 +41,10 @@ _PARTITION_BITS = 33
 
 
 def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the largest key group (map-side combined count, one scalar to the driver)."""
+    """Rows in the largest key group (map-side combined count, one scalar to the driver).
+
+    With no keys, all rows form one group.
+    """
     row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
     return int(row[0] or 0)
 

@@ -51,3 +51,11 @@ def test_running_totals_match_plain_windows(spark, skewed, chunk):
     plain = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
     want = skewed.select("id", F.coalesce(F.sum(F.coalesce(F.col("v"), F.lit(0))).over(plain), F.lit(0)).alias("s_before"))
     assert sorted(got.select("id", "s_before").collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("chunk", [4, 100_000])
+def test_running_totals_without_keys(spark, skewed, chunk):
+    got = sequences.running_totals(skewed, [], ["id"], {"s": F.coalesce(F.col("v"), F.lit(0))}, chunk=chunk)
+    plain = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = skewed.select("id", F.coalesce(F.sum(F.coalesce(F.col("v"), F.lit(0))).over(plain), F.lit(0)).alias("s_before"))
+    assert sorted(got.select("id", "s_before").collect()) == sorted(want.collect())
