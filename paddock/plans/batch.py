@@ -155,3 +155,14 @@ def raw_lap_fastest_from_text(spark: SparkSession, text_path: str) -> DataFrame:
     lines = spark.read.text(text_path)
     parsed = read_lap_lines(lines).withColumnRenamed("milliseconds", "lap_time_ms")
     return laps.fastest_lap(parsed)
+
+
+def fastest_lap_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fastest lap per race and driver with a ranking window instead of an aggregate."""
+    return laps.fastest_lap_ranked(Tables(spark, tables_dir).laps_s)
+
+
+def fastest_lap_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fastest lap per race and driver through Spark SQL over a named view of the Silver laps."""
+    Tables(spark, tables_dir).laps_s.createOrReplaceTempView("silver_lap_times")
+    return spark.sql(load_sql("fastest_lap_spark"))
