@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from paddock.sources.schemas import SOURCE_DDL, SOURCE_TABLES, source_schema
 
+# Raw-file conventions; values are kept exactly as stored (no white-space trimming).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
     "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
