@@ -201,13 +201,19 @@ def stream_leaderboard_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_latest(spark, replay.sink("leaderboard"), ["raceId", "driverId"], [F.col("lap").desc()])
 
 
-def stream_restart(spark: SparkSession, tables_dir: str, n_files: int = 4, stops=(2, 3)) -> DataFrame:
-    """Stop the lap stream after file 2 of 4 and again mid-run, restart on the same
-    checkpoints, and return the audit log (each row exactly once)."""
+def restarted_replay(spark: SparkSession, tables_dir: str, n_files: int = 4, stops=(2, 3)) -> Replay:
+    """Run the race queries in stages on the same checkpoints: stop after file 2 of
+    ``n_files`` and again mid-run, then restart until all files are processed."""
     replay = prepare_replay(spark, tables_dir, "restart", n_files, publish=False)
     published = 0
     for upto in (*stops, replay.slices):
         ev.publish_slices(spark, replay.staging, replay.input, range(published, upto))
         published = upto
         _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW)
+    return replay
+
+
+def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit log after a stopped and restarted lap stream (each row exactly once)."""
+    replay = restarted_replay(spark, tables_dir)
     return spark.read.schema(ev.LAP_EVENT_SCHEMA).parquet(replay.sink("audit"))
