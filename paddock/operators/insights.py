@@ -386,3 +386,17 @@ def qualifying_to_race_pace(qualifying: DataFrame, fastest_laps: DataFrame) -> D
         "raceId", "driverId", "best_qualifying_ms", "fastest_lap_ms",
         (F.col("fastest_lap_ms") - F.col("best_qualifying_ms")).alias("pace_delta_ms"),
     )
+
+
+def driver_consistency(silver_laps: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Spread of each driver's lap times within a race: laps, mean, sample standard
+    deviation, and the approximate interquartile range (quantile sketches per group)."""
+    return silver_laps.groupBy("raceId", "driverId").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.avg("lap_time_ms").alias("mean_ms"),
+        F.stddev_samp("lap_time_ms").alias("stddev_ms"),
+        F.percentile_approx("lap_time_ms", [0.25, 0.75], accuracy).alias("_q"),
+    ).select(
+        "raceId", "driverId", "laps", "mean_ms", "stddev_ms",
+        (F.col("_q")[1] - F.col("_q")[0]).alias("iqr_ms"),
+    )

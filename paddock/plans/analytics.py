@@ -91,3 +91,8 @@ def qualifying_to_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap between a driver's best qualifying time and fastest race lap, per race."""
     t = Tables(spark, tables_dir)
     return insights.qualifying_to_race_pace(t.qualifying_s, fastest_lap(t.laps_s))
+
+
+def driver_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lap-time spread per driver and race."""
+    return insights.driver_consistency(Tables(spark, tables_dir).laps_s)

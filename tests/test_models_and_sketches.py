@@ -160,3 +160,24 @@ def test_components_match_union_find(spark, sf_dir):
     want = {i: (min(m), len(m)) for m in members.values() for i in m}
     got = {r.constructorId: (r.component, r.component_size) for r in graphs.lineage_components(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_driver_consistency_exact_parts_and_iqr_bounds(spark, sf_dir):
+    got = {(r.raceId, r.driverId): r for r in analytics.driver_consistency(spark, sf_dir).collect()}
+    exact = duck(sf_dir).execute(
+        """
+        WITH l AS (SELECT raceId, driverId, coalesce(milliseconds,
+            CASE WHEN regexp_full_match(time, '[0-9]+:[0-9]{2}\\.[0-9]{3}')
+                 THEN CAST(split_part(time, ':', 1) AS BIGINT) * 60000
+                      + CAST(substr(split_part(time, ':', 2), 1, 2) AS BIGINT) * 1000
+                      + CAST(substr(split_part(time, ':', 2), 4, 3) AS BIGINT) END) AS ms FROM lap_times)
+        SELECT raceId, driverId, count(*), avg(ms), stddev_samp(ms), list(ms ORDER BY ms)
+        FROM l WHERE ms IS NOT NULL GROUP BY 1, 2
+        """
+    ).fetchall()
+    assert len(exact) == len(got)
+    for race, driver, n, mean, sd, values in exact:
+        row = got[(race, driver)]
+        assert row.laps == n and row.mean_ms == pytest.approx(mean)
+        assert (row.stddev_ms is None and sd is None) or row.stddev_ms == pytest.approx(sd)
+        assert 0 <= row.iqr_ms <= values[-1] - values[0]
