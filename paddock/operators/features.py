@@ -82,16 +82,20 @@ def constructor_points_form(constructor_standings: DataFrame, races: DataFrame)
 
 
 def gap_to_pole(qualifying: DataFrame) -> DataFrame:
-    """Each session time and the best time minus the fastest of that race (per race window)."""
+    """Each session time and the best time minus the fastest of that race.
+
+    The per-race minimums are a grouped aggregate joined back on raceId, so a
+    race with very many rows is combined map-side rather than held in one window.
+    """
     parsed = qualifying.withColumns({f"_{q}": lap_time_to_ms(q) for q in ("q1", "q2", "q3")}).withColumn(
         "_best", F.least("_q1", "_q2", "_q3")
     )
-    race = Window.partitionBy("raceId")
-    gaps = {
-        f"gap_{name}_ms": (F.col(f"_{name}") - F.min(f"_{name}").over(race)).cast("int")
-        for name in ("q1", "q2", "q3", "best")
-    }
-    return parsed.select("qualifyId", "raceId", "driverId", *[v.alias(k) for k, v in gaps.items()])
+    names = ("q1", "q2", "q3", "best")
+    poles = parsed.groupBy("raceId").agg(*[F.min(f"_{n}").alias(f"_pole_{n}") for n in names])
+    gaps = {f"gap_{n}_ms": (F.col(f"_{n}") - F.col(f"_pole_{n}")).cast("int") for n in names}
+    return parsed.join(poles, "raceId").select(
+        "qualifyId", "raceId", "driverId", *[v.alias(k) for k, v in gaps.items()]
+    )
 
 
 def circuit_podium_rate(results: DataFrame, races: DataFrame) -> DataFrame:

@@ -50,11 +50,11 @@ def race_starts(races: DataFrame) -> DataFrame:
 def lap_events(silver_laps: DataFrame, races: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """One event per (race, driver, lap) of races with a known start.
 
-    Everything here is keyed by race, and one race is a bounded group, so lap
-    rows, pit keys and race starts are hash-partitioned once by ``raceId``; the
-    per-lap reduction (smallest time, any pit stop), the join to the race start
-    and the running sum per driver all reuse that partitioning without another
-    shuffle.
+    Lap rows and pit keys are first reduced per (race, driver, lap) with a
+    map-side combined aggregate, so repeated copies of one lap collapse before
+    any shuffle. The reduced laps (bounded per race) are then hash-partitioned
+    once by ``raceId``; the join to the race start and the running sum per driver
+    reuse that partitioning.
     """
     laps = silver_laps.select("raceId", "driverId", "lap", "lap_time_ms", F.lit(False).alias("_pit"))
     pits = pit_stops.select(
@@ -62,10 +62,10 @@ def lap_events(silver_laps: DataFrame, races: DataFrame, pit_stops: DataFrame) -
     )
     per_lap = (
         laps.unionByName(pits)
-        .repartition("raceId")
         .groupBy("raceId", "driverId", "lap")
         .agg(F.min("lap_time_ms").alias("lap_time_ms"), F.max("_pit").alias("pit_flag"))
         .filter(F.col("lap_time_ms").isNotNull())
+        .repartition("raceId")
     )
     timed = per_lap.join(race_starts(races).repartition("raceId"), "raceId")
     running = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
