@@ -87,7 +87,7 @@ def with_lookback(
     if _fits(df, keys, chunk):
         plain = Window.partitionBy(*keys).orderBy(*order)
         frame = df.withColumns(
-            {ORD: F.row_number().over(plain) - 1, CHUNK: F.lit(0).cast("bigint"), CONTEXT: F.lit(False)}
+            {ORD: (F.row_number().over(plain) - 1).cast("bigint"), CHUNK: F.lit(0).cast("bigint"), CONTEXT: F.lit(False)}
         )
         return frame, Window.partitionBy(*keys, CHUNK).orderBy(ORD)
     rows = key_ordinals(df, keys, order).withColumn(CHUNK, F.floor(F.col(ORD) / chunk))
@@ -113,7 +113,7 @@ def running_totals(
         earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumns(
             {
-                ORD: F.row_number().over(plain) - 1,
+                ORD: (F.row_number().over(plain) - 1).cast("bigint"),
                 **{f"{n}_before": F.coalesce(F.sum(e).over(earlier), F.lit(0)) for n, e in sums.items()},
             }
         )

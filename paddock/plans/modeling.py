@@ -14,8 +14,9 @@ from paddock.plans.common import Tables
 from paddock.sources import run_folder, shared_root, write_table
 
 TRAIN_BEFORE = features.HOLDOUT_YEARS[0]
+# Two values each of tree depth, boosting rounds and step size (8 grid points).
 PODIUM_GRID = [
-    {"maxDepth": d, "maxIter": i, "stepSize": s} for d in (3, 5) for i in (20, 40) for s in (0.05, 0.2)
+    {"maxDepth": d, "maxIter": i, "stepSize": s} for d in (2, 4) for i in (8, 16) for s in (0.1, 0.3)
 ]
 
 

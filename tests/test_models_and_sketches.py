@@ -181,3 +181,22 @@ def test_driver_consistency_exact_parts_and_iqr_bounds(spark, sf_dir):
         assert row.laps == n and row.mean_ms == pytest.approx(mean)
         assert (row.stddev_ms is None and sd is None) or row.stddev_ms == pytest.approx(sd)
         assert 0 <= row.iqr_ms <= values[-1] - values[0]
+
+
+def test_podium_cross_validation_grid_and_best(spark, sf_dir):
+    rows = modeling.podium_cross_validation(spark, sf_dir).collect()
+    assert len({(r.maxDepth, r.maxIter, r.stepSize) for r in rows}) == len(rows) >= 8
+    for param in ("maxDepth", "maxIter", "stepSize"):
+        assert len({getattr(r, param) for r in rows}) >= 2
+    assert all(0.0 <= r.mean_auc <= 1.0 for r in rows)
+    best = [r for r in rows if r.is_best]
+    assert len(best) == 1 and best[0].mean_auc == max(r.mean_auc for r in rows)
+
+
+def test_model_jobs_report_holdout_auc(spark, data_root):
+    sf = str(data_root / "sf0.1")
+    (podium,) = modeling.podium_model_job(spark, sf).collect()
+    assert podium.train_rows > 0 and podium.test_rows > 0 and podium.test_auc >= 0.6
+    q3 = {r.model: r for r in modeling.q3_model_job(spark, sf).collect()}
+    assert set(q3) == {"logistic", "random_forest"}
+    assert all(0.6 <= r.test_auc <= 1.0 for r in q3.values())
