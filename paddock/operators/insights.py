@@ -328,7 +328,7 @@ def reliability_titles(
     return out.withColumn("decided", F.col("points_lost") > F.col("gap"))
 
 
-def lap_time_quantiles(silver_laps: DataFrame, races: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def lap_time_quantiles(silver_laps: DataFrame, races: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 90th-percentile lap time per circuit and season.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so the
@@ -388,7 +388,7 @@ def qualifying_to_race_pace(qualifying: DataFrame, fastest_laps: DataFrame) -> D
     )
 
 
-def driver_consistency(silver_laps: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def driver_consistency(silver_laps: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Spread of each driver's lap times within a race: laps, mean, sample standard
     deviation, and the approximate interquartile range (quantile sketches per group)."""
     return silver_laps.groupBy("raceId", "driverId").agg(

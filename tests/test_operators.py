@@ -285,3 +285,20 @@ def test_partition_merge_rewrites_touched_partitions_only(spark):
         history.merge_into_partitions(spark, f"{root}/t", updates, ["raceId", "lap"], ["year"], f"{root}/s{i}")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/t").select("raceId", "lap", "year", "v").collect())
     assert got == [(1, 1, None, 11), (2, 1, None, 20), (3, 1, 2000, 30), (4, 1, 2001, 40), (5, 1, 2000, 50)]
+
+
+def test_quarantine_report_mode_keeps_every_row(spark):
+    results = _results(spark, [dict(resultId=1, raceId=1, driverId=1, constructorId=1),
+                               dict(resultId=2, raceId=1, driverId=7, constructorId=None)])
+    races = spark.createDataFrame([(1,)], "raceId BIGINT")
+    drivers = spark.createDataFrame([(1,)], "driverId BIGINT")
+    teams = spark.createDataFrame([(1,)], "constructorId BIGINT")
+    out = run_folder(spark, "test_report")
+    rejected = enforce_result_keys(spark, results, races, drivers, teams, out, "report")
+    assert [(r.resultId, r.failed_check) for r in rejected.collect()] == [(2, "driver")]
+    assert sorted(r.resultId for r in spark.read.parquet(f"{out}/clean").collect()) == [1, 2]
+
+
+def test_preview_is_an_ordered_top_k(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (None, "n"), (2, "b")], "k INT, v STRING")
+    assert [r.v for r in laps.preview(df, ["k"], 3).collect()] == ["n", "a", "b"]
