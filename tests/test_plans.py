@@ -42,6 +42,9 @@ def test_flagship_pushes_win_filter_and_broadcasts_drivers(spark, sf_dir):
     text = plan_text(batch.top_winners(spark, sf_dir))
     assert "EqualTo(positionOrder,1)" in text
     assert "BroadcastHashJoin" in text
+    # The driver view's career aggregate is unused here and must be optimized away.
+    assert "count(distinct" not in text.lower()
+    assert "TakeOrderedAndProject" in text
 
 
 def test_fastest_lap_reads_only_needed_columns(spark, sf_dir):
