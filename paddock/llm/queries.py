@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import mixing, sharding, simhash, url_rules
+from paddock.llm import mixing, sharding, simhash, substring, url_rules
 from paddock.llm.common import read
 from paddock.llm.url_rules import Rule
 
@@ -45,3 +45,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages the URL rules allow, and by which rule."""
     judged = url_rules.judge(read(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that occurred before."""
+    left = substring.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
