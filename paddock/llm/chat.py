@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tokens import encoding
+from paddock.llm.tokens import encode, encoding
 
 TURN, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Strings that chat templates use to steer a model.
@@ -54,8 +54,8 @@ def format_turns(conversations: DataFrame, ranks_file: str) -> DataFrame:
         turn, text_at, end = range(bpe.n_vocab + 1, bpe.n_vocab + 4)
         ids, loss = [], []
         for role, text in zip(roles.to_pylist(), texts.to_pylist(), strict=True):
-            head = [turn, *bpe.encode_ordinary(escape(role)), text_at]
-            body = bpe.encode_ordinary(escape(text))
+            head = [turn, *encode(bpe, escape(role)), text_at]
+            body = encode(bpe, escape(text))
             steps = np.zeros(len(head) + len(body) + 2, np.int8)
             if role == "assistant":
                 steps[len(head)] += 1

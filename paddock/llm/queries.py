@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import mixing, sharding, simhash, substring, url_rules
+from paddock.llm import close_vectors, language, mixing, packing, sharding, simhash, substring, url_rules
 from paddock.llm.common import read
 from paddock.llm.url_rules import Rule
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 MIX_WEIGHTS = [5, 2, 1]
 SHARDS = 16
+MIN_COSINE = 0.93
+SEQUENCE_TOKENS, END_ID = 1024, 2
 URL_RULES = [
     Rule("org", "/", "allow"),
     Rule("example.org", "/es/", "block"),
@@ -21,6 +25,11 @@ URL_RULES = [
 ]
 
 
+def tokenizer_file(name: str) -> str:
+    """A public vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies it belongs to."""
     groups = simhash.near_duplicates(read(spark, tables_dir, "documents"), SHINGLE_WORDS, MAX_BITS)
@@ -51,3 +60,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that occurred before."""
     left = substring.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: a quarter of them, by a hash of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, as told by a model that learned from three quarters of them."""
+    docs = read(spark, tables_dir, "documents")
+    model = language.train(docs.filter(~held_out()), tokenizer_file("piece_bpe_32k.model"))
+    return language.predict(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return packing.pack(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS, END_ID)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with equal label and a cosine of at least 0.93, and which one to keep."""
+    groups = close_vectors.near_duplicates(read(spark, tables_dir, "embeddings"), MIN_COSINE)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
