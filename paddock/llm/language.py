@@ -122,14 +122,14 @@ def train(
 ) -> LanguageModel:
     """Learn the piece probabilities of every language in ``labelled``.
 
-    Rows without text or language are left out. Of each language about ``most_texts`` texts are read, those
+    Rows without text or language are left out; if none is left, the only language is ``und``. Of each language about ``most_texts`` texts are read, those
     with the least hash of ``key``; the rest only count for the languages' shares. What
     reaches the Spark driver has the vocabulary's size for each language.
     """
     usable = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(key).alias("order"))
     totals = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not totals:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel(model_file, [UNDETERMINED], np.ones(1), np.ones((_vocabulary(model_file)[2] + 1, 1)))
     languages = sorted(totals)
     fraction = F.create_map(*[x for name in languages for x in (F.lit(name), F.lit(min(1.0, most_texts / totals[name])))])
     chosen = usable.filter(F.pmod("order", F.lit(1_000_000)) < F.ceil(fraction[F.col("lang")] * 1_000_000))
@@ -194,7 +194,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: Column | str = "text")
     """Add ``lang_pred`` and ``score``, replacing columns of these names.
 
     ``lang_pred`` is the most probable of the learned languages given the whole text and ``score`` its
-    probability (0 to 1); of equally probable ones the first in text order wins. A null text or one without a letter is ``und`` with score 0. Every row stays; an empty
+    probability (0 to 1); of equally probable ones the first in text order wins. A null text or one without a letter is ``und`` with score 0; no other has score 0. Every row stays; an empty
     table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

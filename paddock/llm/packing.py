@@ -110,18 +110,28 @@ def evolve(sizes: np.ndarray, settlers: list[np.ndarray], capacity: int, seed: i
     return max(people, key=score)
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, text: str, with_ids: bool) -> DataFrame:
     """Add ``pieces``: where each document is cut. A null text is empty; every text ends with ``end_id``."""
 
-    @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
+    kinds = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    ddl = "piece:int,start:long,length:long,ids_crc32:long" + (",ids:array<int>" if with_ids else "")
+
+    @F.arrow_udf(f"array<struct<{ddl}>>")
     def cut_up(texts: pa.Array) -> pa.Array:
-        bpe, out = encoding(ranks_file), []
+        bpe, rows, kept, first = encoding(ranks_file), [], [np.zeros(0, "<i4")], [0]
         for body in texts:
-            ids = np.array([*encode(bpe, body.as_py() or ""), end_id], "<u4")
+            ids = np.array([*encode(bpe, body.as_py() or ""), end_id], "<i4")
             starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
             ends = [*starts[1:], len(ids)]
-            out.append([{"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])} for i, (a, b) in enumerate(zip(starts, ends, strict=True))])
-        return pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])))
+            rows += [(i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(starts, ends, strict=True))]
+            first.append(len(rows))
+            if with_ids:
+                kept.append(ids)
+        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())]
+        if with_ids:
+            ends = np.cumsum([0, *(r[2] for r in rows)])
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept), pa.int32())))
+        return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(columns, [*kinds, "ids"][: len(columns)]))
 
     return docs.withColumn("pieces", cut_up(text))
 
@@ -174,19 +184,19 @@ def group_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select("block", F.inline(F.arrays_zip("members.id", "places"))).select("id", "block", "places.bin", "places.offset")
 
 
-def pack(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
     """Where each document's tokens go.
 
     Returns a row per piece: ``key``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``,
-    ``ids_crc32``, ``sequence_id`` and ``offset`` within the sequence. Only documents over
+    ``ids_crc32``, ``sequence_id`` and ``offset`` within the sequence, and with ``with_ids`` the tokens as ``ids``. Only documents over
     ``capacity`` tokens are cut. A null or empty text is its end token alone; repeated rows are packed one
     by one; other columns are not read. An empty table gives an empty result.
     """
-    tokens = token_pieces(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), ranks_file, capacity, end_id, "_text")
+    tokens = token_pieces(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), ranks_file, capacity, end_id, "_text", with_ids)
     pieces = cut(tokens.select("_key", F.inline("pieces")).withColumn("id", F.monotonically_increasing_id()))
     short = F.col("length") < capacity
     groups = group_pieces(pieces.filter(short).select("id", "length"), capacity)
-    columns = [F.col("_key").alias(key), "piece", "start", "length", "ids_crc32"]
+    columns = [F.col("_key").alias(key), "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     # Blocks count up from 0 and have fewer than 2**31 bins; sequences of one full piece count down.
     packed = pieces.join(groups, "id").select(*columns, (F.shiftleft("block", 31) + F.col("bin")).alias("sequence_id"), "offset")
     full = pieces.filter(~short).select(*columns, (-1 - F.col("id")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

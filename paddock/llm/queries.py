@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import close_vectors, language, mixing, packing, sharding, simhash, substring, url_rules
+from paddock.llm import close_vectors, language, mixing, neighbours, packing, sharding, simhash, substring, url_rules
 from paddock.llm.common import read
 from paddock.llm.url_rules import Rule
 
@@ -83,3 +83,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with equal label and a cosine of at least 0.93, and which one to keep."""
     groups = close_vectors.near_duplicates(read(spark, tables_dir, "embeddings"), MIN_COSINE)
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.search(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
