@@ -111,7 +111,7 @@ def evolve(sizes: np.ndarray, settlers: list[np.ndarray], capacity: int, seed: i
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, text: str, with_ids: bool) -> DataFrame:
-    """Add ``pieces``: where each document is cut. A null text is empty; every text ends with ``end_id``."""
+    """Where each document is cut, a row per piece. A null text is empty; every text ends with ``end_id``."""
 
     kinds = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
     ddl = "piece:int,start:long,length:long,ids_crc32:long" + (",ids:array<int>" if with_ids else "")
@@ -133,7 +133,8 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, t
             columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept), pa.int32())))
         return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(columns, [*kinds, "ids"][: len(columns)]))
 
-    return docs.withColumn("pieces", cut_up(text))
+    # Were the pieces a column first, Spark would test them for emptiness by encoding every text twice.
+    return docs.select("_key", F.inline(cut_up(text)))
 
 
 def group_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -193,7 +194,7 @@ def pack(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2
     by one; other columns are not read. An empty table gives an empty result.
     """
     tokens = token_pieces(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), ranks_file, capacity, end_id, "_text", with_ids)
-    pieces = cut(tokens.select("_key", F.inline("pieces")).withColumn("id", F.monotonically_increasing_id()))
+    pieces = cut(tokens.withColumn("id", F.monotonically_increasing_id()))
     short = F.col("length") < capacity
     groups = group_pieces(pieces.filter(short).select("id", "length"), capacity)
     columns = [F.col("_key").alias(key), "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
