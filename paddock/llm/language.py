@@ -17,7 +17,7 @@ from functools import lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.common import cut
@@ -190,7 +190,7 @@ class Scorer:
         return np.array([len(words) for words in found]), np.array(sums).reshape(len(texts), -1)
 
 
-def predict(docs: DataFrame, model: LanguageModel, text: Column | str = "text") -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, replacing columns of these names.
 
     ``lang_pred`` is the most probable of the learned languages given the whole text and ``score`` its
@@ -214,5 +214,6 @@ def predict(docs: DataFrame, model: LanguageModel, text: Column | str = "text")
             scores.append(np.where(words > 0, sure, 0.0))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang_pred", "score"])
 
-    guessed = docs.withColumn("_guess", guess(F.col(text) if isinstance(text, str) else text))
+    # Not deterministic to Spark, so that a filter on the result doesn't score every text twice.
+    guessed = docs.withColumn("_guess", guess.asNondeterministic()(F.col(text)))
     return guessed.withColumns({"lang_pred": F.col("_guess.lang_pred"), "score": F.col("_guess.score")}).drop("_guess")

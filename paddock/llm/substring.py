@@ -274,5 +274,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(words_in), pa.array(removed)], ["kept", "n_words", "n_removed"])
 
     same = (F.coalesce(F.col(key), F.lit(_NO_KEY)) == F.col("_doc")) & (F.crc32(text) == F.col("_tag"))
-    joined = docs.join(found, same, "left").withColumn("_out", drop(F.col(text), F.col("_starts")))
+    # Not deterministic to Spark, so that a filter on the result doesn't cut every text twice.
+    joined = docs.join(found, same, "left").withColumn("_out", drop.asNondeterministic()(F.col(text), F.col("_starts")))
     return joined.withColumns({c: F.col(f"_out.{c}") for c in ("kept", "n_words", "n_removed")}).drop("_doc", "_tag", "_starts", "_out")
