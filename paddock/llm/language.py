@@ -41,8 +41,8 @@ def words_of(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(model_file: str) -> tuple[np.ndarray, np.ndarray, int, int]:
-    """Sorted hashes of the pieces, their places, the number of pieces and the longest piece's length."""
+def _vocabulary(model_file: str) -> tuple[np.ndarray, np.ndarray, int, int, np.ndarray]:
+    """Sorted hashes of the pieces, their places, the number of pieces, the longest piece's length, and whether a piece's hash begins with given 20 bits."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
@@ -50,7 +50,9 @@ def _vocabulary(model_file: str) -> tuple[np.ndarray, np.ndarray, int, int]:
     pieces = [p for p in map(model.id_to_piece, text) if len(p) <= LONGEST]
     hashes = np.array([reduce(lambda h, c: (h * int(_BASE) + ord(c)) % 2**64, piece, 0) for piece in pieces], np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], order, len(pieces), max(map(len, pieces))
+    begun = np.zeros(1 << 20, bool)
+    begun[hashes >> np.uint64(44)] = True
+    return hashes[order], order, len(pieces), max(map(len, pieces)), begun
 
 
 class Lattice:
@@ -61,7 +63,7 @@ class Lattice:
     """
 
     def __init__(self, words: list[str], model_file: str):
-        hashes, places, other, longest = _vocabulary(model_file)
+        hashes, places, other, longest, begun = _vocabulary(model_file)
         self.lengths = np.fromiter(map(len, words), np.int64, len(words))
         width = int(self.lengths.max(initial=1))
         codes = np.zeros((width, len(words)), np.uint64)
@@ -71,7 +73,8 @@ class Lattice:
         run = np.zeros_like(codes)
         for length in range(1, min(longest, width) + 1):
             run = run[: width - length + 1] * _BASE + codes[length - 1 :]
-            at, word = np.nonzero(filled[length - 1 :])
+            # Most runs are no piece, which their first bits mostly tell without a search.
+            at, word = np.nonzero(filled[length - 1 :] & (begun[run >> np.uint64(44)] if length > 1 else True))
             wanted = run[at, word]
             near = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
             hit = hashes[near] == wanted

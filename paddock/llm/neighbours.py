@@ -149,6 +149,8 @@ def search(vectors: DataFrame, is_query: Column, count: int = 10, key: str = "ve
     rows = vectors.select(F.col(key).alias("_key"), F.col(vector).alias("_vector"), is_query.alias("_asks"))
     rows = rows.filter(whole & F.exists("_vector", lambda x: x != 0))
     size = rows.agg(F.mode(F.size("_vector"))).first()[0]
+    if size is None:
+        return rows.select(F.col("_key").alias("query_id"), F.lit(0).alias("rank"), F.col("_key").alias(key), F.lit(0.0).alias("score"))
     rows = rows.filter(F.size("_vector") == F.lit(size))
 
     # Of equal vectors, the smallest keys are all that a result can hold.

@@ -264,10 +264,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             words = body.split()
             words_in.append(len(words))
             if packed.is_valid:
-                begins = np.frombuffer(packed.as_buffer(), np.uint32)
+                begins = np.unique(np.frombuffer(packed.as_buffer(), np.uint32))  # rows that repeat a document give each twice
                 steps = np.zeros(len(words) + 1, np.int64)
                 steps[begins] += 1
-                np.subtract.at(steps, begins + WINDOW, 1)
+                steps[begins + WINDOW] -= 1
                 words = [words[i] for i in np.flatnonzero(np.cumsum(steps[:-1]) == 0)]
             removed.append(words_in[-1] - len(words))
             kept.append(b" ".join(words).decode())
