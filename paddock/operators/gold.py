@@ -84,16 +84,13 @@ def fact_race_result(
         F.col("position").alias("constructor_championship_position"),
         F.col("wins").alias("constructor_wins_to_date"),
     )
-    fact = (
-        r.join(race_cols, "raceId", "left")
-        .join(quali, ["raceId", "driverId"], "left")
-        .join(dstand, ["raceId", "driverId"], "left")
-        .join(cstand, ["raceId", "constructorId"], "left")
-        .join(_without_year(pits), ["raceId", "driverId"], "left")
-        .join(F.broadcast(status.select("statusId", "status")), "statusId", "left")
-        .withColumn("pit_stop_count", F.coalesce(F.col("pit_stop_count"), F.lit(0).cast("bigint")))
-    )
-    return fact.select(*FACT_COLUMNS)
+    # What belongs to a race's driver is attached under one partitioning of the results; only then do they move for the rest.
+    entries = r
+    for per_driver in (quali, dstand, _without_year(pits)):
+        entries = entries.join(per_driver, ["raceId", "driverId"], "left")
+    teams = entries.join(cstand, ["raceId", "constructorId"], "left").fillna(0, subset=["pit_stop_count"])
+    dated = teams.join(race_cols, "raceId", "left")
+    return dated.join(F.broadcast(status.select("statusId", "status")), "statusId", "left").select(*FACT_COLUMNS)
 
 
 def _span(results: DataFrame, races: DataFrame, key: str, first: str, last: str) -> DataFrame:

@@ -135,28 +135,23 @@ def undercut_pioneers(lap_times: DataFrame, pit_stops: DataFrame, results: DataF
         .agg(F.min("position").alias("position"))
     )
     pits = pit_stops.select("raceId", "driverId", "lap").distinct()
-    a_stops = pits.select("raceId", F.col("driverId").alias("a"), F.col("lap").alias("p"))
-    a_before = a_stops.join(
-        pos.select("raceId", F.col("driverId").alias("a"), (F.col("lap") + 1).alias("p"), F.col("position").alias("a_pos")),
-        ["raceId", "a", "p"],
-    )
-    ahead = pos.select(
-        "raceId", (F.col("lap") + 1).alias("p"), (F.col("position") + 1).alias("a_pos"), F.col("driverId").alias("b")
-    )
-    pairs = a_before.join(ahead, ["raceId", "p", "a_pos"]).filter(F.col("a") != F.col("b"))
-    b_window = pairs.select("raceId", "a", "p", "b", F.explode(F.sequence(F.col("p") + 1, F.col("p") + 3)).alias("lap"))
-    b_stop = (
-        b_window.join(pits.select("raceId", F.col("driverId").alias("b"), "lap"), ["raceId", "b", "lap"])
-        .groupBy("raceId", "a", "p", "b")
-        .agg(F.min("lap").alias("q"))
-    )
-    after = b_stop.withColumn("lap", F.col("q") + 1)
-    a_after = pos.select("raceId", F.col("driverId").alias("a"), "lap", F.col("position").alias("a_after"))
-    b_after = pos.select("raceId", F.col("driverId").alias("b"), "lap", F.col("position").alias("b_after"))
-    attempts = (
-        after.join(a_after, ["raceId", "a", "lap"], "left")
-        .join(b_after, ["raceId", "b", "lap"], "left")
-        .withColumn("success", F.coalesce(F.col("a_after") < F.col("b_after"), F.lit(False)))
+
+    def placed(moments: DataFrame, car: str, lap: str, out: str, how: str = "inner") -> DataFrame:
+        """Add a car's position on a lap. Laps stay partitioned as they are; only the few pit moments move to them."""
+        keyed = moments.withColumnsRenamed({car: "driverId", lap: "lap"})
+        found = keyed.join(pos, ["raceId", "driverId", "lap"], how)
+        return found.withColumnsRenamed({"driverId": car, "lap": lap, "position": out})
+
+    stops = pits.select("raceId", F.col("driverId").alias("a"), F.col("lap").alias("p"), (F.col("lap") - 1).alias("before"))
+    behind = placed(stops, "a", "before", "a_pos").withColumn("b_pos", F.col("a_pos") - 1)
+    leaders = pos.select("raceId", F.col("lap").alias("before"), F.col("position").alias("b_pos"), F.col("driverId").alias("b"))
+    pairs = behind.join(leaders, ["raceId", "before", "b_pos"]).filter("a <> b").select("raceId", "a", "p", "b")
+    answers = pairs.withColumn("q", F.explode(F.sequence(F.col("p") + 1, F.col("p") + 3))).join(
+        pits.select("raceId", F.col("driverId").alias("b"), F.col("lap").alias("q")), ["raceId", "b", "q"]
+    )
+    settled = answers.groupBy("raceId", "a", "p", "b").agg((F.min("q") + 1).alias("after"))
+    attempts = placed(placed(settled, "a", "after", "a_after", "left"), "b", "after", "b_after", "left").withColumn(
+        "success", F.coalesce(F.col("a_after") < F.col("b_after"), F.lit(False))
     )
     teams = results.groupBy("raceId", F.col("driverId").alias("a")).agg(F.min("constructorId").alias("constructorId"))
     scored = (

@@ -18,9 +18,7 @@ most ``chunk`` rows and carry state across chunk boundaries:
    chunk-local running sums plus the totals of earlier chunks (a small table of
    one row per key and chunk).
 
-The split is adaptive: one aggregate first measures the largest key group; when
-every group fits in one chunk, a plain per-key window is used (one shuffle), and
-the chunked path runs only when some key is hot.
+Every table takes this path, whatever its size, and NULL is a key like any other.
 
 The order columns must identify rows uniquely within a key, so row numbers are
 deterministic and task retries reproduce them.
@@ -28,6 +26,9 @@ deterministic and task retries reproduce them.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,17 +41,11 @@ CONTEXT = "_context"
 _PARTITION_BITS = 33
 
 
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the largest key group (map-side combined count, one scalar to the driver).
-
-    With no keys, all rows form one group.
-    """
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def _fits(df: DataFrame, keys: list[str], chunk: int) -> bool:
-    return largest_group(df, keys) <= chunk
+def join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join on columns of the same names, NULL matching NULL; keeps the left ones."""
+    right = right.withColumnsRenamed({c: f"_right_{c}" for c in on})
+    same = reduce(and_, [left[c].eqNullSafe(right[f"_right_{c}"]) for c in on])
+    return left.join(right, same).drop(*[f"_right_{c}" for c in on])
 
 
 def key_ordinals(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -68,7 +63,7 @@ def key_ordinals(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     return (
-        ranged.join(F.broadcast(spans), ["_pid", *keys])
+        join_null_safe(ranged, F.broadcast(spans), ["_pid", *keys])
         .withColumn(ORD, F.col("_offset") + F.col("_mid") - F.col("_first"))
         .drop("_mid", "_pid", "_first", "_offset")
     )
@@ -84,12 +79,6 @@ def with_lookback(
     """
     if k >= chunk:
         raise ValueError("look-back must be shorter than the chunk")
-    if _fits(df, keys, chunk):
-        plain = Window.partitionBy(*keys).orderBy(*order)
-        frame = df.withColumns(
-            {ORD: (F.row_number().over(plain) - 1).cast("bigint"), CHUNK: F.lit(0).cast("bigint"), CONTEXT: F.lit(False)}
-        )
-        return frame, Window.partitionBy(*keys, CHUNK).orderBy(ORD)
     rows = key_ordinals(df, keys, order).withColumn(CHUNK, F.floor(F.col(ORD) / chunk))
     carried = (
         rows.filter(F.col(ORD) % chunk >= chunk - k)
@@ -108,15 +97,6 @@ def running_totals(
     Also keeps ``_ord`` (the number of earlier rows). Sums are chunk-local running
     sums plus the totals of earlier chunks.
     """
-    if _fits(df, keys, chunk):
-        plain = Window.partitionBy(*keys).orderBy(*order)
-        earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumns(
-            {
-                ORD: (F.row_number().over(plain) - 1).cast("bigint"),
-                **{f"{n}_before": F.coalesce(F.sum(e).over(earlier), F.lit(0)) for n, e in sums.items()},
-            }
-        )
     rows = key_ordinals(df.withColumns(sums), keys, order).withColumn(CHUNK, F.floor(F.col(ORD) / chunk))
     local = Window.partitionBy(*keys, CHUNK).orderBy(ORD).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns({f"_local_{n}": F.coalesce(F.sum(n).over(local), F.lit(0)) for n in sums})
@@ -125,7 +105,7 @@ def running_totals(
     offsets = totals.select(
         *keys, CHUNK, *[F.coalesce(F.sum(f"_chunk_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums]
     )
-    out = rows.join(offsets, [*keys, CHUNK])
+    out = join_null_safe(rows, offsets, [*keys, CHUNK])
     return out.select(
         *[c for c in rows.columns if not c.startswith("_local_") and c != CHUNK and c not in sums],
         *[(F.col(f"_off_{n}") + F.col(f"_local_{n}")).alias(f"{n}_before") for n in sums],

@@ -54,12 +54,15 @@ def pit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_race_result(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Gold fact built from Silver forms of the sources."""
+    """The Gold fact built from Silver forms of the sources, written by season and read back."""
     t = Tables(spark, tables_dir)
-    return gold.fact_race_result(
+    fact = gold.fact_race_result(
         t.results_s, t.races_s, t.qualifying_s, t["driver_standings"], t["constructor_standings"],
         gold.pit_summary(t["pit_stops"]), t["finish_status"],
     )
+    path = run_folder(spark, "fact")
+    write_table(fact, path, partition_by=["year"], rebalance=True)
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
 def dim_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,14 +89,13 @@ def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten drivers with the most wins, through SQL over named views.
 
-    The views are the Silver results and races and the Gold driver dimension;
-    the win filter is pushed into the results scan and the fixed-size driver
-    dimension is broadcast, so the plan shuffles only the winners.
+    The views are the Silver results and races and the drivers' names; the win
+    filter is pushed into the results scan, so the plan shuffles only the winners.
     """
     t = Tables(spark, tables_dir)
     t.results_s.createOrReplaceTempView("silver_results")
     t.races_s.createOrReplaceTempView("silver_races")
-    gold.dim_driver(t["drivers"], t["results"], t.races_s).createOrReplaceTempView("dim_driver")
+    gold.dim_driver(t["drivers"], t["results"], t.races_s).createOrReplaceTempView("driver_names")
     return spark.sql(load_sql("top_winners_spark"))
 
 

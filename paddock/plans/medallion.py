@@ -22,6 +22,7 @@ from paddock.sources import (
     SOURCE_TABLES,
     audit_columns,
     counts_frame,
+    job_folder,
     read_sources,
     run_concurrently,
     run_folder,
@@ -165,5 +166,5 @@ def gold_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the full chain; one row per written table: (layer, table_name, row_count)."""
-    lake, _ = run_medallion(spark, tables_dir)
+    lake, _ = run_medallion(spark, tables_dir, job_folder(spark, "medallion", tables_dir))
     return union_all([layer_counts(spark, lake, layer) for layer in ("bronze", "silver", "gold")])

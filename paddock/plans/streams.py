@@ -27,7 +27,6 @@ RACE_KEYS = ["raceId", "lap", "driverId"]
 @dataclass
 class Replay:
     root: str
-    slices: int = 0
 
     @property
     def staging(self) -> str:
@@ -49,18 +48,10 @@ def lap_events_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.lap_events(t.laps_s, t["races"], t["pit_stops"])
 
 
-def stage_replay(spark: SparkSession, tables_dir: str, replay: "Replay", n_files: int) -> None:
-    races = Tables(spark, tables_dir)["races"]
-    replay.slices = ev.stage_events(lap_events_of(spark, tables_dir), replay.staging, ev.event_time_cuts(races, n_files))
-
-
-def prepare_replay(spark: SparkSession, tables_dir: str, job: str, n_files: int = REPLAY_FILES,
-                   publish: bool = True) -> Replay:
-    """Stage lap events by event-time slice and (optionally) publish all slices as stream files."""
+def prepare_replay(spark: SparkSession, tables_dir: str, job: str) -> Replay:
+    """Publish all lap events as stream files."""
     replay = Replay(run_folder(spark, job))
-    stage_replay(spark, tables_dir, replay, n_files)
-    if publish:
-        ev.publish_slices(spark, replay.staging, replay.input, range(replay.slices))
+    ev.publish_events(lap_events_of(spark, tables_dir), replay.input)
     return replay
 
 
@@ -100,10 +91,12 @@ def windowed_laps(stream: DataFrame) -> DataFrame:
 
 
 def stream_window_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windowed lap statistics, published in update mode to a keyed sink (final windows included)."""
+    """Windowed lap statistics, published in update mode to a keyed sink (final windows included).
+
+    All files arrive in one trigger, so no lap is late."""
     replay = prepare_replay(spark, tables_dir, "window_agg")
     q = sinks.start_keyed_sink(
-        windowed_laps(ev.lap_event_stream(spark, replay.input)), replay.sink("windows"), replay.checkpoint("windows")
+        windowed_laps(ev.lap_event_stream(spark, replay.input, None)), replay.sink("windows"), replay.checkpoint("windows")
     )
     sinks.run_to_end(q)
     return sinks.read_latest(spark, replay.sink("windows"), ["window_start", "raceId", "driverId"])
@@ -113,8 +106,8 @@ def stream_late_drop(spark: SparkSession, tables_dir: str, n_files: int = REPLAY
     """Replay laps in arrival (source file) order and count rows the watermark drops.
 
     Arrival order is each lap key's first position in the source table, so laps
-    delivered late by the source arrive late here too. Windows are emitted in
-    append mode; the drop count comes from the query's state-operator progress.
+    delivered late by the source arrive late here too. Windows are published in
+    update mode, so they hold every lap that was not dropped: what they lack is late.
     """
     t = Tables(spark, tables_dir)
     arrival = t["lap_times"].select("raceId", "driverId", "lap", F.monotonically_increasing_id().alias("_arrival"))
@@ -127,28 +120,20 @@ def stream_late_drop(spark: SparkSession, tables_dir: str, n_files: int = REPLAY
     staged = events.withColumn("slice", slice_no.cast("int")).drop("_arrival")
     staged.write.mode("overwrite").partitionBy("slice").parquet(replay.staging)
     ev.publish_slices(spark, replay.staging, replay.input, range(n_files))
-    q = (
-        windowed_laps(ev.lap_event_stream(spark, replay.input))
-        .writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", replay.checkpoint("windows"))
-        .trigger(availableNow=True)
-        .start(replay.sink("windows"))
-    )
-    sinks.run_to_end(q)
-    dropped = sum(
-        op.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for op in p.get("stateOperators", [])
-    )
-    inputs = sum(p.get("numInputRows", 0) for p in q.recentProgress)
-    windows = spark.read.parquet(replay.sink("windows")).count()
+    stream = windowed_laps(ev.lap_event_stream(spark, replay.input))
+    sinks.run_to_end(sinks.start_keyed_sink(stream, replay.sink("windows"), replay.checkpoint("windows")))
+    windows = sinks.read_latest(spark, replay.sink("windows"), ["window_start", "raceId", "driverId"])
+    kept, shown = windows.agg(F.coalesce(F.sum("laps"), F.lit(0)), F.count(F.lit(1))).first()
+    arrived = spark.read.schema(ev.LAP_EVENT_SCHEMA).parquet(replay.input).count()
     return spark.createDataFrame(
-        [(int(inputs), int(dropped), int(windows))], "input_rows BIGINT, late_rows_dropped BIGINT, windows BIGINT"
+        [(arrived, arrived - kept, shown)], "input_rows BIGINT, late_rows_dropped BIGINT, windows BIGINT"
     )
 
 
 def _run_race_queries(spark: SparkSession, replay: Replay, pit_window: int) -> None:
     """Audit log, plus one stateful query feeding the race-table and per-car leaderboard sinks."""
     _audit(spark, replay)
-    updates = race_state.race_updates(ev.lap_event_stream(spark, replay.input), pit_window, WATERMARK)
+    updates = race_state.race_updates(ev.lap_event_stream(spark, replay.input), pit_window)
     targets = {replay.sink("race"): None, replay.sink("leaderboard"): sinks.latest_lap_per_car}
     sinks.run_to_end(sinks.start_fan_out(updates, targets, replay.checkpoint("race")))
 
@@ -156,7 +141,7 @@ def _run_race_queries(spark: SparkSession, replay: Replay, pit_window: int) -> N
 def race_table(spark: SparkSession, tables_dir: str, pit_window: int = race_state.DEFAULT_PIT_WINDOW) -> DataFrame:
     """Final state of the live race table after the whole lap stream."""
     replay = prepare_replay(spark, tables_dir, "race_dashboard")
-    updates = race_state.race_updates(ev.lap_event_stream(spark, replay.input), pit_window, WATERMARK)
+    updates = race_state.race_updates(ev.lap_event_stream(spark, replay.input), pit_window)
     sinks.run_to_end(sinks.start_keyed_sink(updates, replay.sink("race"), replay.checkpoint("race")))
     return sinks.read_latest(spark, replay.sink("race"), RACE_KEYS)
 
@@ -192,21 +177,23 @@ def stream_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_leaderboard_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each car's latest standing, published per trigger to a keyed sink."""
     replay = prepare_replay(spark, tables_dir, "leaderboard_sink")
-    board = race_state.race_updates(ev.lap_event_stream(spark, replay.input), race_state.DEFAULT_PIT_WINDOW, WATERMARK)
+    board = race_state.race_updates(ev.lap_event_stream(spark, replay.input), race_state.DEFAULT_PIT_WINDOW)
     sinks.run_to_end(
         sinks.start_keyed_sink(
             board, replay.sink("leaderboard"), replay.checkpoint("leaderboard"), reduce=sinks.latest_lap_per_car
         )
     )
-    return sinks.read_latest(spark, replay.sink("leaderboard"), ["raceId", "driverId"], [F.col("lap").desc()])
+    return sinks.compact(spark, replay.sink("leaderboard"), ["raceId", "driverId"], [F.col("lap").desc()])
 
 
 def restarted_replay(spark: SparkSession, tables_dir: str, n_files: int = 4, stops=(2, 3)) -> Replay:
-    """Run the race queries in stages on the same checkpoints: stop after file 2 of
+    """Run the race queries in stages on the same checkpoints: stop after slice 2 of
     ``n_files`` and again mid-run, then restart until all files are processed."""
-    replay = prepare_replay(spark, tables_dir, "restart", n_files, publish=False)
+    replay = Replay(run_folder(spark, "restart"))
+    cuts = ev.event_time_cuts(Tables(spark, tables_dir)["races"], n_files)
+    slices = ev.stage_events(lap_events_of(spark, tables_dir), replay.staging, cuts)
     published = 0
-    for upto in (*stops, replay.slices):
+    for upto in (*stops, slices):
         ev.publish_slices(spark, replay.staging, replay.input, range(published, upto))
         published = upto
         _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW)

@@ -18,10 +18,10 @@ from paddock.sources.schemas import (
 )
 from paddock.sources.sinks import (
     counts_frame,
+    job_folder,
     run_concurrently,
     run_folder,
     shared_root,
-    table_count,
     union_all,
     write_counted,
     write_table,
@@ -35,6 +35,7 @@ __all__ = [
     "SOURCE_TABLES",
     "audit_columns",
     "counts_frame",
+    "job_folder",
     "run_concurrently",
     "write_counted",
     "read_lap_lines",
@@ -45,7 +46,6 @@ __all__ = [
     "shared_root",
     "source_path",
     "source_schema",
-    "table_count",
     "union_all",
     "write_table",
 ]

@@ -34,17 +34,26 @@ def source_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_source(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one source table with its declared schema (no inference).
+    """Read one source table in its declared schema.
 
+    A value of another type than declared is converted, or NULL where it can't be; so is a missing column.
     A missing path fails here, when the DataFrame is declared, so a job that
     declares all of its sources first fails before it writes anything.
     """
-    reader = spark.read.schema(source_schema(name))
+    schema = source_schema(name)
     path = source_path(tables_dir, name, fmt)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
+        return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     if fmt == "parquet":
-        return reader.parquet(path)
+        stored = spark.read.parquet(path)
+        kinds = {f.name: f.dataType for f in stored.schema}
+        return stored.select(
+            *[
+                F.col(f.name) if kinds.get(f.name) == f.dataType
+                else (F.col(f.name) if f.name in kinds else F.lit(None)).try_cast(f.dataType).alias(f.name)
+                for f in schema
+            ]
+        )
     raise ValueError(f"unsupported source format: {fmt}")
 
 
@@ -57,7 +66,7 @@ def read_sources(
 
 def run_timestamp() -> dt.datetime:
     """One load time for a whole run, fixed on the driver."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def audit_columns(ingested_at: dt.datetime, source_file: str) -> dict[str, Column]:
@@ -81,7 +90,7 @@ def read_lap_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     text_schema = "raceId STRING, driverId STRING, lap STRING, position STRING, time STRING, milliseconds STRING"
     parsed = lines.select(
         n_fields.alias("_n"),
-        F.from_csv(raw, text_schema, {"quote": '"', "escape": '"'}).alias("_f"),
+        F.from_csv(raw, text_schema, {"quote": '"', "escape": '"', "nullValue": "\\N"}).alias("_f"),
     )
 
     def as_int(name: str, kind: str) -> Column:

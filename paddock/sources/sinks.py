@@ -7,6 +7,7 @@ session with no checkpoint folder configured gets one created for it.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -40,6 +41,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of a job on the same source writes to, each replacing the tables of the last."""
+    return f"{shared_root(spark)}/{job}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -95,12 +101,6 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], **labels: str) ->
     return spark.createDataFrame(rows, ddl).select(*names)
 
 
-def table_count(spark: SparkSession, path: str, **labels: str) -> DataFrame:
-    """Row count of a written table as a one-row DataFrame, labelled (lazy)."""
-    counted = spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
-    return counted.select(*[F.lit(v).alias(k) for k, v in labels.items()], "row_count")
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -37,6 +37,7 @@ LAP_EVENT_SCHEMA = StructType(
     ]
 )
 LAP_EVENT_COLUMNS = [f.name for f in LAP_EVENT_SCHEMA.fields]
+FILE_ROWS = 1_000_000
 
 
 def race_starts(races: DataFrame) -> DataFrame:
@@ -101,29 +102,24 @@ def stage_events(events: DataFrame, staging: str, cuts: list[int]) -> int:
     return len(cuts) + 1
 
 
-def publish_slices(spark: SparkSession, staging: str, folder: str, slices) -> None:
-    """Append the given staged slices to a stream folder, one file per slice, in order.
+def publish_events(events: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write events as stream files, each a stretch of event time in order.
 
-    Each slice is its own write, so file modification times follow event time and
-    a file stream with one file per trigger replays them in order; each write
-    reads only its slice's partition folder.
+    Tasks write side by side; their number and that of the files grow with the
+    events, and no file exceeds ``FILE_ROWS``.
     """
+    ordered = events.select(*LAP_EVENT_COLUMNS).repartitionByRange("lap_timestamp").sortWithinPartitions("lap_timestamp")
+    ordered.write.mode(mode).option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
+
+
+def publish_slices(spark: SparkSession, staging: str, folder: str, slices) -> None:
+    """Append the given staged slices to a stream folder, one write after the other, so that a stream meets them in order."""
     staged = spark.read.schema(LAP_EVENT_DDL + ", slice INT").parquet(staging)
     for s in slices:
-        (
-            staged.filter(F.col("slice") == s)
-            .select(*LAP_EVENT_COLUMNS)
-            .sortWithinPartitions("lap_timestamp")
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(folder)
-        )
-
-
-def lap_event_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Lap events as a stream: declared schema, ``files_per_trigger`` files per micro-batch."""
-    return (
-        spark.readStream.schema(LAP_EVENT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+        publish_events(staged.filter(F.col("slice") == s), folder, "append")
+
+
+def lap_event_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Lap events as a stream: declared schema, ``files_per_trigger`` files per micro-batch (None: all there are)."""
+    reader = spark.readStream.schema(LAP_EVENT_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(folder)

@@ -4,9 +4,9 @@ Ranking windows are not supported on streams, so one stateful operator keyed by
 race keeps that race's laps (``applyInPandasWithState``). Each micro-batch
 merges new laps into the race table, recomputes the race's derived values with
 vectorised pandas, and emits only rows whose values changed, so late or
-out-of-order laps re-rank the affected laps instead of being lost. A race's
-state expires once the event-time watermark passes its last lap plus a grace
-period. State size is bounded by one race.
+out-of-order laps re-rank the affected laps instead of being lost. A race is kept
+for good: its laps may arrive in any order and at any time. State size is
+bounded by one race.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ STATE_DDL = "laps BINARY"
 DERIVED = ["position", "gap_to_leader_ms", "stint_lap", "places_gained", "gap_change_ms", "pit_window"]
 INPUT_COLUMNS = ["driverId", "lap", "cumulative_ms", "pit_flag", "lap_timestamp"]
 DEFAULT_PIT_WINDOW = 20
-STATE_GRACE_MS = 3_600_000
 
 # The state function runs in Python workers; ship this module with it by value so
 # executors need no installed copy of the package.
@@ -83,13 +82,10 @@ def _changed(new: pd.DataFrame, old: pd.DataFrame | None) -> pd.DataFrame:
     return new[differs.to_numpy()]
 
 
-def make_race_updater(pit_window: int = DEFAULT_PIT_WINDOW, grace_ms: int = STATE_GRACE_MS):
+def make_race_updater(pit_window: int = DEFAULT_PIT_WINDOW):
     """The per-race state function for ``applyInPandasWithState``."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         incoming = pd.concat([b[INPUT_COLUMNS] for b in batches], ignore_index=True)
         old = _from_bytes(state.get[0]) if state.exists else None
         laps = incoming if old is None else pd.concat(
@@ -99,8 +95,6 @@ def make_race_updater(pit_window: int = DEFAULT_PIT_WINDOW, grace_ms: int = STAT
         derived = derive(laps[["driverId", "lap", "cumulative_ms", "pit_flag", "lap_timestamp"]], pit_window)
         out = _changed(derived, old)
         state.update((_to_bytes(derived),))
-        last_ms = int(pd.to_datetime(laps["lap_timestamp"]).max().value // 1_000_000)
-        state.setTimeoutTimestamp(last_ms + grace_ms)
         if not out.empty:
             result = pd.DataFrame(
                 {
@@ -121,12 +115,8 @@ def make_race_updater(pit_window: int = DEFAULT_PIT_WINDOW, grace_ms: int = STAT
     return update
 
 
-def race_updates(events: DataFrame, pit_window: int = DEFAULT_PIT_WINDOW, watermark: str = "10 seconds") -> DataFrame:
+def race_updates(events: DataFrame, pit_window: int = DEFAULT_PIT_WINDOW) -> DataFrame:
     """Streaming updates of the race table: changed (race, lap, driver) rows per micro-batch."""
-    return (
-        events.withWatermark("lap_timestamp", watermark)
-        .groupBy("raceId")
-        .applyInPandasWithState(
-            make_race_updater(pit_window), OUTPUT_DDL, STATE_DDL, "update", GroupStateTimeout.EventTimeTimeout
-        )
+    return events.groupBy("raceId").applyInPandasWithState(
+        make_race_updater(pit_window), OUTPUT_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout
     )

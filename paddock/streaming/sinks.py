@@ -9,10 +9,12 @@ the latest row per key (merge on read).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paddock.operators.ranking import first_rows
+
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Block until an available-now query has processed all input, surfacing its error."""
@@ -87,9 +89,13 @@ def start_keyed_sink(
 def read_latest(spark: SparkSession, path: str, keys: list[str], newest_first: list | None = None) -> DataFrame:
     """Current table of a keyed sink: per key, the row of the newest epoch (ties by ``newest_first``)."""
     rows = spark.read.parquet(path)
-    order = [*(newest_first or []), F.col("epoch").desc()]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "epoch")
+    return first_rows(rows, keys, [*(newest_first or []), F.desc("epoch")]).drop("epoch")
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], newest_first: list | None = None) -> DataFrame:
+    """Write a keyed sink's current table, one row per key, beside its epochs and read it from there."""
+    read_latest(spark, path, keys, newest_first).write.mode("overwrite").parquet(f"{path}-current")
+    return spark.read.parquet(f"{path}-current")
 
 
 def latest_lap_per_car(batch: DataFrame) -> DataFrame:
