@@ -65,7 +65,8 @@ def format_turns(conversations: DataFrame, ranks_file: str) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(loss, pa.list_(pa.int8()))], ["ids", "loss"])
 
     filled = conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    made = filled.withColumn("_made", assemble("role", "text")).withColumn("_n", F.size("_made.ids"))
+    # Not deterministic to Spark, so that the count of a turn's tokens doesn't encode it again.
+    made = filled.withColumn("_made", assemble.asNondeterministic()("role", "text")).withColumn("_n", F.size("_made.ids"))
     earlier = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint")
     return made.select("conv_id", start.alias("start"), "_made.ids", "_made.loss")

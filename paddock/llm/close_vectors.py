@@ -24,7 +24,7 @@ from paddock.llm.common import components, cut, forest
 
 BLOCKS = 8
 #: Vectors of one cell that are compared with each other or with as many others in one piece of work.
-PART = 768
+PART = 2048
 _PAIRS = 50_000
 #: Keeps rounding from losing a pair whose distance meets the budget exactly.
 _SLACK = 1e-9
@@ -65,17 +65,27 @@ def grid_cells(vectors: np.ndarray, threshold: float) -> list[list[tuple]]:
     return out
 
 
-def links_in_block(vectors: np.ndarray, apart: np.ndarray, block: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Linked pairs (i, j) that ``apart`` allows and of whose blocks this is the first within budget.
+def links_in_block(vectors: np.ndarray, first: np.ndarray, second: np.ndarray, home: np.ndarray, block: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Linked pairs of a vector in ``first`` and one in ``second`` of whose blocks this is the first within budget.
 
-    Other blocks' joins find the same pair; only the first of them reports it.
+    Other blocks' joins find the same pair; only the first of them reports it. At
+    least one of the two must be at ``home`` in the cell. If both parts are the same, each pair comes once.
     """
     size = vectors.shape[1]
     edges, budgets, turned = _edges(size), _budgets(size, threshold), _turned(vectors)
-    part = turned[:, edges[block] : edges[block + 1]]
+    part = turned[:, edges[block] : edges[block + 1]].astype(np.float32)
     norms = (part**2).sum(axis=1)
-    near = norms[:, None] + norms - 2 * part @ part.T <= budgets[block] + _SLACK
-    i, j = np.nonzero(near & apart)
+    # A quick look in single precision, with room for its rounding; what passes is verified below.
+    between = part[first] @ part[second].T
+    between *= -2
+    between += norms[first][:, None]
+    between += norms[second]
+    i, j = np.nonzero(between <= budgets[block] + 1e-5)
+    i, j = first[i], second[j]
+    met = home[i] | home[j]
+    if first is second:
+        met &= i < j
+    i, j = i[met], j[met]
     kept = np.zeros(len(i), bool)
     lengths = (vectors**2).sum(axis=1)
     for at in range(0, len(i), _PAIRS):
@@ -132,13 +142,11 @@ def near_duplicates(vectors: DataFrame, threshold: float, key: str = "vec_id", v
         for block, group in zip(blocks.to_pylist(), members, strict=True):
             part, home, node, copies = (group.values.field(n).to_numpy(zero_copy_only=False) for n in ("part", "home", "node", "copies"))
             stacked = group.values.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(node), -1)
-            apart = np.triu(home[:, None] | home, 1)
-            if part.min() != part.max():
-                apart &= part[:, None] != part
-            i, j = links_in_block(stacked, apart, block, threshold)
-            linked = np.zeros((len(node), len(node)), bool)
-            linked[i, j] = linked[j, i] = True
-            links, root = linked @ copies, forest(linked)
+            first = np.flatnonzero(part == part.min())
+            second = first if len(first) == len(part) else np.flatnonzero(part == part.max())
+            i, j = links_in_block(stacked, first, second, home, block, threshold)
+            links = np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))
+            links, root = links.astype(np.int64), forest(len(node), i, j)
             out.append([{"node": node[k], "root": node[root[k]], "links": links[k]} for k in np.flatnonzero(links).tolist()])
         return pa.array(out, pa.list_(pa.struct([("node", pa.int64()), ("root", pa.int64()), ("links", pa.int64())])))
 

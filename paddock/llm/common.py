@@ -79,30 +79,17 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
-def forest(linked: np.ndarray) -> np.ndarray:
-    """For a symmetric boolean matrix, the smallest member of each row's component."""
-    n = len(linked)
-    label = np.full(n, -1)
-    for start in range(n):
-        if label[start] >= 0:
-            continue
-        label[start] = start
-        front = np.array([start])
-        while len(front):
-            near = linked[front].any(axis=0) & (label < 0)
-            front = np.flatnonzero(near)
-            label[front] = start
-    return label
-
-
-def batches_of(columns: dict[str, pa.DataType]):
-    """A builder of record batches with these columns, for functions used with mapInArrow."""
-    schema = pa.schema(list(columns.items()))
-
-    def build(*values) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, schema.types, strict=True)], schema=schema)
-
-    return build
+def forest(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For items 0 to ``count`` - 1 linked in pairs, the smallest member of each one's component."""
+    label = np.arange(count)
+    while True:
+        lower = label.copy()
+        np.minimum.at(lower, i, label[j])
+        np.minimum.at(lower, j, label[i])
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
 
 
 def whole_texts(column: pa.Array) -> Iterator[bytes]:

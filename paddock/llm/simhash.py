@@ -103,7 +103,7 @@ def close_pairs_forest(prints: DataFrame, radius: int) -> DataFrame:
             if len(v) == 2:
                 root = np.array([0, 0 if int(v[0] ^ v[1]).bit_count() <= radius else 1])
             else:
-                root = forest(np.bitwise_count(v[:, None] ^ v[None, :]) <= radius)
+                root = forest(len(v), *np.nonzero(np.bitwise_count(v[:, None] ^ v[None, :]) <= radius))
             moved = np.flatnonzero(root != np.arange(len(v)))
             signed = v.view(np.int64)
             out.append([{"a": a, "b": b} for a, b in zip(signed[moved].tolist(), signed[root[moved]].tolist(), strict=True)])

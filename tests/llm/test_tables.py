@@ -103,7 +103,7 @@ def _matrix(rows):
     return usable, np.array([r.embedding for r in usable])
 
 
-@pytest.mark.parametrize("part", [8, 768])
+@pytest.mark.parametrize("part", [8, 2048])
 def test_vector_links_match_all_pairs(vectors, monkeypatch, part):
     monkeypatch.setattr(close_vectors, "PART", part)
     usable, x = _matrix(vectors.filter("label is not null").collect())
