@@ -23,7 +23,7 @@ from paddock.llm.tokens import encode, encoding
 TURN, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Strings that chat templates use to steer a model.
 CONTROL = [TURN, TEXT, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"]
-MARKER = "⁠"
+MARKER = "\u2060"  # word joiner: takes no room
 _CONTROL = re.compile("|".join(re.escape(c) for c in CONTROL))
 
 
