@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import insights
+from paddock.operators import insights, profiling, rivals, tyres
 from paddock.operators.laps import fastest_lap
 from paddock.plans.common import Tables
+from paddock.sources import SOURCE_TABLES, union_all
 
 
 def circuit_points_return(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +97,33 @@ def qualifying_to_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
 def driver_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lap-time spread per driver and race."""
     return insights.driver_consistency(Tables(spark, tables_dir).laps_s)
+
+
+def tyre_degradation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much slower a car gets with every lap of a stint."""
+    t = Tables(spark, tables_dir)
+    return tyres.tyre_degradation(tyres.stint_laps(t.laps_s, t["pit_stops"]))
+
+
+def race_strategy_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stops cost least at each circuit."""
+    t = Tables(spark, tables_dir)
+    return tyres.race_strategy_plan(tyres.stint_laps(t.laps_s, t["pit_stops"]), t["races"])
+
+
+def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which driver beat the other in the same car, per season."""
+    t = Tables(spark, tables_dir)
+    return rivals.teammate_head_to_head(t["results"], t["races"], t["qualifying"])
+
+
+def driver_car_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of a finishing position is the driver and how much the car."""
+    t = Tables(spark, tables_dir)
+    return rivals.driver_car_split(t["results"], t["races"])
+
+
+def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, nulls, blanks and distinct values of every column of every source table."""
+    t = Tables(spark, tables_dir)
+    return union_all([profiling.profile(t[name], name) for name in SOURCE_TABLES])

@@ -195,15 +195,19 @@ def _auc(preds: DataFrame) -> float | None:
     return metrics.roc_auc(preds.withColumnRenamed("probability", "score")).first()["auc"]
 
 
-def q3_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features, holdout, race-grouped CV, both classifiers fitted, saved and evaluated."""
+def _holdout(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).withColumnRenamed("probability", "score")
+
+
+def fit_q3_models(spark: SparkSession, tables_dir: str) -> tuple[str, int, int]:
+    """Fit both qualifying models and judge them on the holdout seasons.
+
+    Writes the features, the models, their holdout predictions, precision and recall by threshold and
+    the confusion matrices into one folder; returns it with the numbers of training and holdout rows.
+    """
     out = run_folder(spark, "q3_models")
-    table_path = f"{out}/features"
-    write_table(q3_features(Tables(spark, tables_dir)), table_path)
-    table = spark.read.parquet(table_path)
-    train, test = _split(table, Q3_SPEC.label)
-    n_train, n_test = train.count(), test.count()
-    rows = []
+    write_table(q3_features(Tables(spark, tables_dir)), f"{out}/features")
+    train, test = _split(spark.read.parquet(f"{out}/features"), Q3_SPEC.label)
     grids = {
         "logistic": (pipelines.logistic(), [{"regParam": r} for r in (0.01, 0.1)]),
         "random_forest": (pipelines.random_forest(), [{"maxDepth": d} for d in (4, 6)]),
@@ -211,24 +215,54 @@ def q3_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, (clf, grid) in grids.items():
         model, _ = pipelines.cross_validate(train, Q3_SPEC, clf, grid)
         model.write().overwrite().save(f"{out}/{name}")
-        preds = pipelines.score(model, test, Q3_SPEC)
-        write_table(preds, f"{out}/predictions_{name}")
-        rows.append((name, n_train, n_test, _auc(spark.read.parquet(f"{out}/predictions_{name}"))))
+        write_table(pipelines.score(model, test, Q3_SPEC), f"{out}/predictions/model={name}")
+        preds = _holdout(spark, f"{out}/predictions/model={name}")
+        write_table(metrics.threshold_counts(preds), f"{out}/precision_recall/model={name}")
+        write_table(metrics.confusion_matrix(preds), f"{out}/confusion_matrix/model={name}")
+    return out, train.count(), test.count()
+
+
+def q3_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features, holdout, race-grouped CV, both classifiers fitted, saved and evaluated."""
+    out, n_train, n_test = fit_q3_models(spark, tables_dir)
+    rows = [(name, n_train, n_test, _auc(spark.read.parquet(f"{out}/predictions/model={name}"))) for name in ("logistic", "random_forest")]
     return spark.createDataFrame(rows, "model STRING, train_rows BIGINT, test_rows BIGINT, test_auc DOUBLE")
 
 
-def podium_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features, holdout, race-grouped CV for the boosted trees, refit, saved, evaluated."""
+def q3_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of both qualifying models at every threshold on the holdout seasons."""
+    out, _, _ = fit_q3_models(spark, tables_dir)
+    columns = ["model", "threshold", "tp", "fp", "fn", "tn", "precision", "recall"]
+    return spark.read.parquet(f"{out}/precision_recall").select(*columns)
+
+
+def fit_podium_model(spark: SparkSession, tables_dir: str) -> tuple[str, int, int]:
+    """Fit the podium model and judge it on the holdout seasons.
+
+    Writes the features, the model, its holdout predictions, their calibration and the inputs' importances
+    into one folder; returns it with the numbers of training and holdout rows.
+    """
     out = run_folder(spark, "podium_models")
-    table_path = f"{out}/features"
-    write_table(podium_features(Tables(spark, tables_dir)), table_path)
-    table = spark.read.parquet(table_path)
-    train, test = _split(table, PODIUM_SPEC.label)
+    write_table(podium_features(Tables(spark, tables_dir)), f"{out}/features")
+    train, test = _split(spark.read.parquet(f"{out}/features"), PODIUM_SPEC.label)
     model, _ = pipelines.cross_validate(train, PODIUM_SPEC, pipelines.boosted_trees(), PODIUM_GRID)
     model.write().overwrite().save(f"{out}/model")
     write_table(pipelines.score(model, test, PODIUM_SPEC), f"{out}/predictions")
+    write_table(metrics.calibration_curve(_holdout(spark, f"{out}/predictions")), f"{out}/calibration")
     transformed = model.transform(pipelines.prepare(train, PODIUM_SPEC))
     importances = pipelines.importance_frame(spark, pipelines.grouped_importances(model, transformed, PODIUM_SPEC))
     write_table(importances, f"{out}/feature_importance")
+    return out, train.count(), test.count()
+
+
+def podium_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features, holdout, race-grouped CV for the boosted trees, refit, saved, evaluated."""
+    out, n_train, n_test = fit_podium_model(spark, tables_dir)
     auc = _auc(spark.read.parquet(f"{out}/predictions"))
-    return spark.createDataFrame([(train.count(), test.count(), auc)], "train_rows BIGINT, test_rows BIGINT, test_auc DOUBLE")
+    return spark.createDataFrame([(n_train, n_test, auc)], "train_rows BIGINT, test_rows BIGINT, test_auc DOUBLE")
+
+
+def podium_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted against observed podium rate on the holdout seasons, in ten bins."""
+    out, _, _ = fit_podium_model(spark, tables_dir)
+    return spark.read.parquet(f"{out}/calibration")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paddock.plans.common import Tables
 from paddock.sources import run_folder
 from paddock.streaming import events as ev
-from paddock.streaming import race_state, sinks
+from paddock.streaming import race_state, rejoin, sinks
 
 WATERMARK = "10 seconds"
 WINDOW = "5 minutes"
@@ -204,3 +204,11 @@ def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit log after a stopped and restarted lap stream (each row exactly once)."""
     replay = restarted_replay(spark, tables_dir)
     return spark.read.schema(ev.LAP_EVENT_SCHEMA).parquet(replay.sink("audit"))
+
+
+def stream_pit_rejoin(spark: SparkSession, tables_dir: str, stop_ms: int = 25_000) -> DataFrame:
+    """After every lap, where each car would rejoin if a stop cost it ``stop_ms``, and the gaps around it there."""
+    replay = prepare_replay(spark, tables_dir, "pit_rejoin")
+    updates = rejoin.rejoin_updates(ev.lap_event_stream(spark, replay.input), stop_ms)
+    sinks.run_to_end(sinks.start_keyed_sink(updates, replay.sink("rejoin"), replay.checkpoint("rejoin")))
+    return sinks.read_latest(spark, replay.sink("rejoin"), RACE_KEYS)
