@@ -57,19 +57,20 @@ def test_feature_importance_laws(spark, sf_dir):
 
 
 def test_test_rows_never_influence_the_fit(spark, sf_dir):
-    """Changing labels of holdout rows leaves the fitted model's scores unchanged."""
+    """With all holdout labels turned round in the table, the split and fit give the same scores."""
     from paddock.models import pipelines
-    from paddock.plans.common import Tables
-
-    table = modeling.q3_features(Tables(spark, sf_dir)).filter(F.col("in_q3").isNotNull())
-    train = table.filter(F.col("year") < 2022)
-    test = table.filter(F.col("year") >= 2022)
-    flipped = test.withColumn("in_q3", 1 - F.col("in_q3"))
-    m1 = pipelines.fit(train, pipelines.Q3_SPEC, pipelines.logistic())
-    m2 = pipelines.fit(train, pipelines.Q3_SPEC, pipelines.logistic())
-    s1 = sorted(r.probability for r in pipelines.score(m1, flipped, pipelines.Q3_SPEC).collect())
-    s2 = sorted(r.probability for r in pipelines.score(m2, test, pipelines.Q3_SPEC).collect())
-    assert s1 == pytest.approx(s2)
+
+    def turned(t):
+        label = F.when(F.col("year") >= 2022, 1 - F.col("in_q3")).otherwise(F.col("in_q3"))
+        return modeling.q3_features(t).withColumn("in_q3", label)
+
+    def scores(table):
+        preds = modeling._fit_and_score(spark, sf_dir, pipelines.Q3_SPEC, table, pipelines.logistic())
+        return {r.qualifyId: r for r in preds.collect()}
+
+    given, other = scores(modeling.q3_features), scores(turned)
+    assert given and given.keys() == other.keys()
+    assert all(r.label == 1 - other[i].label and r.probability == pytest.approx(other[i].probability) for i, r in given.items())
 
 
 def test_category_encoding_orders_by_frequency_then_text(spark, sf_dir):
