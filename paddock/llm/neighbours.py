@@ -3,7 +3,8 @@
 Every vector keeps its ``NEIGHBOURS`` nearest found so far. They start out as the nearest
 among vectors that share a close landmark. Each round then joins every vector with its
 neighbours, in both directions, and compares those with each other: a neighbour's
-neighbour is likely a neighbour. Queries walk the graph greedily: the nearest nodes found
+neighbour is likely a neighbour. Rounds go on until hardly any edge changes, so a poor start
+costs more rounds, not neighbours. Queries walk the graph greedily: the nearest nodes found
 so far are expanded until none of them has an unvisited neighbour that is nearer.
 
 Graph and walk compare vectors rounded to a byte per component; the final ranking uses the
@@ -14,19 +15,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.common import cut
 
-NEIGHBOURS, ROUNDS = 32, 3
+NEIGHBOURS = 32
+#: The graph is done when a round replaces no more than this share of its edges.
+SETTLED = 0.001
 #: Nodes that a query keeps as the nearest so far.
 POOL = 192
 #: Landmarks are a sample of about so many vectors; each vector joins those nearest to it.
 LANDMARKS, JOINED = 256, 3
 #: Most vectors of a landmark that are compared with each other at once.
 PART = 1024
-#: Candidates that a vector gets from one common neighbour.
+#: New candidates that a vector gets from one common neighbour in a round; later rounds offer the rest.
 OFFERED = 6
 
 
@@ -55,7 +59,7 @@ def nearest(rows: DataFrame, group: str, order: list[str], count: int) -> DataFr
 
 
 def offers(groups: pa.Array, most: pa.Array) -> pa.Array:
-    """For each member (node, code, worst) of a group its nearest others, if nearer than its worst neighbour."""
+    """For each member (node, code, worst, known) of a group its nearest others that it does not know, if nearer than its worst neighbour."""
     out = []
     for group, count in zip(groups, most.to_pylist(), strict=True):
         members = group.values
@@ -63,6 +67,11 @@ def offers(groups: pa.Array, most: pa.Array) -> pa.Array:
         vectors = decode(members.field("code"))
         between = apart(vectors, vectors)
         np.fill_diagonal(between, np.inf)
+        known, order = members.field("known"), np.argsort(node)
+        others = known.flatten().to_numpy(zero_copy_only=False)
+        at = order[np.minimum(np.searchsorted(node, others, sorter=order), len(node) - 1)]
+        here = node[at] == others
+        between[np.repeat(np.arange(len(node)), pc.list_value_length(known))[here], at[here]] = np.inf
         k = min(count, len(node) - 1)
         best = np.argpartition(between, k - 1, axis=1)[:, :k] if k else np.zeros((len(node), 0), int)
         distance = np.take_along_axis(between, best, 1)
@@ -73,30 +82,36 @@ def offers(groups: pa.Array, most: pa.Array) -> pa.Array:
 
 
 def _offered(members: DataFrame, group: list[str], count: int) -> DataFrame:
-    """Distinct offers (node, other, distance) from each group of (node, code, worst)."""
-    gathered = members.groupBy(*group).agg(F.collect_list(F.struct("node", "code", "worst")).alias("members"))
+    """Distinct offers (node, other, distance) from each group of (node, code, worst, known)."""
+    gathered = members.groupBy(*group).agg(F.collect_list(F.struct("node", "code", "worst", "known")).alias("members"))
     compare = F.arrow_udf(offers, "array<struct<node:long,other:long,distance:float>>")
     return gathered.select(F.inline(compare("members", F.lit(count))))
 
 
-def build_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Edges (node, other, distance) to up to ``NEIGHBOURS`` near vectors for each of ``nodes`` (node, code, landmarks)."""
-    joined = nodes.select("node", "code", F.explode("landmarks").alias("landmark"), F.lit(float("inf")).cast("float").alias("worst"))
+def build_graph(nodes: DataFrame) -> DataFrame:
+    """Edges (node, other, distance) to up to ``NEIGHBOURS`` near vectors for each of ``nodes`` (node, code, landmarks).
+
+    A changed edge is always shorter than the one it replaces, so the rounds come to an end.
+    """
+    far, none = F.lit(float("inf")).cast("float"), F.array().cast("array<long>")
+    joined = nodes.select("node", "code", F.explode("landmarks").alias("landmark"), far.alias("worst"), none.alias("known"))
     sizes = joined.groupBy("landmark").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
     dealt = joined.join(sizes, "landmark").withColumn("part", F.pmod(F.xxhash64("node", "landmark"), "parts"))
 
     def best(edges: DataFrame) -> DataFrame:
-        distinct = edges.groupBy("node", "other").agg(F.min("distance").alias("distance"))
+        distinct = edges.groupBy("node", "other").agg(F.min("distance").alias("distance"), F.min("fresh").alias("fresh"))
         return cut(nearest(distinct, "node", ["distance", "other"], NEIGHBOURS))
 
-    edges = best(_offered(dealt, ["landmark", "part"], NEIGHBOURS))
-    for _ in range(rounds):
-        worst = edges.groupBy("node").agg(F.when(F.count(F.lit(1)) == NEIGHBOURS, F.max("distance")).alias("worst"))
-        known = nodes.select("node", "code").join(worst, "node", "left").withColumn("worst", F.coalesce("worst", F.lit(float("inf"))))
+    fresh = F.lit(True).alias("fresh")
+    edges = best(_offered(dealt, ["landmark", "part"], NEIGHBOURS).select("*", fresh))
+    while edges.filter("fresh").count() > SETTLED * edges.count():
+        worst = F.when(F.count(F.lit(1)) == NEIGHBOURS, F.max("distance"))
+        lists = edges.groupBy("node").agg(worst.alias("worst"), F.collect_list("other").alias("known"))
+        known = nodes.select("node", "code").join(lists, "node", "left").withColumns({"worst": F.coalesce("worst", far), "known": F.coalesce("known", none)})
         near = both_ways(edges).unionByName(nodes.select("node", F.col("node").alias("other")))
         members = near.withColumnsRenamed({"node": "hub", "other": "node"}).join(known, "node")
-        edges = best(edges.unionByName(_offered(members, ["hub"], OFFERED)))
-    return edges
+        edges = best(edges.withColumn("fresh", F.lit(False)).unionByName(_offered(members, ["hub"], OFFERED).select("*", fresh)))
+    return edges.drop("fresh")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

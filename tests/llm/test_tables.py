@@ -136,6 +136,19 @@ def test_neighbours_are_mostly_the_nearest(vectors):
     assert neighbours.search(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_graph_finds_neighbours_that_start_in_other_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 4)
+    monkeypatch.setattr(neighbours, "NEIGHBOURS", 10)
+    x = np.random.default_rng(7).normal(size=(1500, 6)).astype(np.float32)
+    rows = [(i, bytearray(code), [0, 1, 2]) for i, code in enumerate(neighbours.encode(x))]
+    edges = neighbours.build_graph(spark.createDataFrame(rows, "node BIGINT, code BINARY, landmarks ARRAY<BIGINT>")).collect()
+    away = neighbours.apart(x, x)
+    np.fill_diagonal(away, np.inf)
+    nearest = {(i, j) for i, row in enumerate(np.argsort(away, axis=1)[:, :10].tolist()) for j in row}
+    recall = len(nearest & {(e.node, e.other) for e in edges}) / len(nearest)
+    assert recall >= 0.95
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_docs, no_docs, tmp_path):
     for name, docs in (("odd", odd_docs), ("none", no_docs)):
         kept = []
