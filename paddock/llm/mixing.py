@@ -40,7 +40,8 @@ def source_targets(cells: DataFrame, weights: list[float], most: float = MOST_CO
     left = F.col("all_words") - F.coalesce(F.sum("cap").over(earlier), F.lit(0.0))
     open_weight = F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0))
     level = totals.withColumn("level", left / open_weight).withColumn("capped", F.col("cap") <= F.col("level") * F.col("weight"))
-    shared = F.min(F.when(~F.col("capped"), F.struct(F.col("cap") / F.col("weight"), F.col("level")))).over(whole)["level"]
+    # The first uncapped source has the largest level: each later one is worked out as if those before it were capped.
+    shared = F.max(F.when(~F.col("capped"), F.col("level"))).over(whole)
     target = F.when(F.col("capped"), F.col("cap")).otherwise(shared * F.col("weight"))
     return level.select("source", "source_size", target.alias("target"), "capped")
 

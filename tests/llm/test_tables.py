@@ -38,6 +38,12 @@ def test_targets_share_what_caps_cut_off(spark):
     assert {r.source: round(r.target, 6) for r in mixing.source_targets(cells, [5, 2, 1]).collect()} == {"a": 30, "b": 186.666667, None: 93.333333}
 
 
+def test_equal_sources_share_all_words_by_weight(spark):
+    cells = spark.createDataFrame([(s, 1, 100) for s in "abcd"], "source STRING, size BIGINT, docs BIGINT")
+    targets = {r.source: r.target for r in mixing.source_targets(cells, [5, 2, 1, 5]).collect()}
+    assert targets == pytest.approx({"a": 2000 / 13, "b": 800 / 13, "c": 400 / 13, "d": 2000 / 13})
+
+
 def test_a_new_shard_takes_rows_only_into_itself(odd_docs, no_docs):
     tree = sharding.even_tree(3)
     rows = sharding.place(odd_docs.withColumn("shard", F.lit("clash")), tree, sharding.with_shard(tree, 3)).collect()
