@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import close_vectors, language, mixing, neighbours, packing, sharding, simhash, substring, url_rules
+from paddock.llm import close_vectors, language, mixing, neighbours, packing, secret_scan, sharding, simhash, substring, url_rules
 from paddock.llm.common import read
 from paddock.llm.url_rules import Rule
 
@@ -88,3 +88,14 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return neighbours.search(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in each document: how many of the basic kinds, and where all of them are."""
+    basic = ["assign", "access", "hex"]
+    found = secret_scan.find_secrets(read(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in basic]
+    base = listed(F.filter("spans", lambda s: s.kind.isin(basic)))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
