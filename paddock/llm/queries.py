@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import close_vectors, language, mixing, neighbours, packing, secret_scan, sharding, simhash, substring, url_rules
+from paddock.llm import alignment, close_vectors, language, mixing, neighbours, packing, secret_scan, sharding, simhash, substring, url_rules
 from paddock.llm.common import read
 from paddock.llm.url_rules import Rule
 
@@ -99,3 +99,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in basic]
     base = listed(F.filter("spans", lambda s: s.kind.isin(basic)))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in each document."""
+    docs = read(spark, tables_dir, "documents")
+    return alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
