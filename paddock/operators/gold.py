@@ -110,9 +110,26 @@ def _span(results: DataFrame, races: DataFrame, key: str, first: str, last: str)
     )
 
 
+def season_counts(results: DataFrame, key: str) -> DataFrame:
+    """Distinct races per ``key`` and season of Silver results, which carry ``year``.
+
+    A race lies in one season, so seasons can be recounted one by one and added up (:func:`span_of_seasons`).
+    """
+    return results.groupBy(key, "year").agg(F.count_distinct("raceId").alias("races"))
+
+
+def span_of_seasons(seasons: DataFrame, key: str, first: str, last: str) -> DataFrame:
+    """First and last season and race count per ``key``, from its :func:`season_counts`."""
+    return seasons.groupBy(key).agg(F.min("year").alias(first), F.max("year").alias(last), F.sum("races").alias("race_count"))
+
+
 def dim_driver(drivers: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """One row per driver: attributes, full name, career span, race count, validity stamps."""
-    career = _span(results, races, "driverId", "career_start_year", "career_end_year")
+    return driver_rows(drivers, _span(results, races, "driverId", "career_start_year", "career_end_year"))
+
+
+def driver_rows(drivers: DataFrame, career: DataFrame) -> DataFrame:
+    """The driver dimension from drivers and their careers."""
     named = drivers if "driver_name" in drivers.columns else drivers.withColumn(
         "driver_name", F.concat_ws(" ", "forename", "surname")
     )
@@ -127,7 +144,11 @@ def dim_driver(drivers: DataFrame, results: DataFrame, races: DataFrame) -> Data
 
 def dim_constructor(constructors: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """One row per constructor: span, distinct races, and the era of its first season."""
-    span = _span(results, races, "constructorId", "first_season", "last_season")
+    return constructor_rows(constructors, _span(results, races, "constructorId", "first_season", "last_season"))
+
+
+def constructor_rows(constructors: DataFrame, span: DataFrame) -> DataFrame:
+    """The constructor dimension from constructors and their spans."""
     named = constructors if "constructor_name" in constructors.columns else constructors.withColumnRenamed(
         "name", "constructor_name"
     )

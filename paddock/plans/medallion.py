@@ -38,23 +38,30 @@ GOLD_TABLES = ("fact_race_result", "dim_driver", "dim_constructor", "dim_circuit
 
 @dataclass
 class Lake:
-    """Folder layout of one lakehouse run, and the rows written per layer and table."""
+    """Folder layout of one lakehouse run, and the rows written per layer and table.
+
+    A lake that takes further loads keeps the Bronze rows of each ``load`` in a partition of their own.
+    """
 
     root: str
+    load: str | None = None
     ingested_at: object = field(default_factory=run_timestamp)
     counts: dict = field(default_factory=dict)
 
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        part = f"/load={self.load}" if self.load and layer == "bronze" else ""
+        return f"{self.root}/{layer}/{table}{part}"
 
 
-def land_bronze(spark: SparkSession, tables_dir: str, lake: Lake, fmt: str = "parquet") -> dict[str, str]:
-    """Read every source with its declared schema and write it as Bronze.
+def land_bronze(
+    spark: SparkSession, tables_dir: str, lake: Lake, fmt: str = "parquet", names: tuple[str, ...] = SOURCE_TABLES
+) -> dict[str, str]:
+    """Read every source (or those in ``names``) with its declared schema and write it as Bronze.
 
     All sources are declared before the first write, so a missing source fails
     the job with nothing written.
     """
-    sources = read_sources(spark, tables_dir, SOURCE_TABLES, fmt)
+    sources = read_sources(spark, tables_dir, names, fmt)
     paths = {name: lake.path("bronze", name) for name in sources}
 
     def land(name: str, df: DataFrame):
@@ -132,9 +139,11 @@ def layer_counts(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
     return counts_frame(spark, lake.counts[layer], layer=layer)
 
 
-def run_medallion(spark: SparkSession, tables_dir: str, root: str | None = None, fmt: str = "parquet"):
+def run_medallion(
+    spark: SparkSession, tables_dir: str, root: str | None = None, fmt: str = "parquet", load: str | None = None
+):
     """Run Bronze, Silver (plus the integrity report) and Gold; returns (lake, paths by layer)."""
-    lake = Lake(root or run_folder(spark, "medallion"))
+    lake = Lake(root or run_folder(spark, "medallion"), load)
     bronze_paths = land_bronze(spark, tables_dir, lake, fmt)
     silver_paths = publish_silver(spark, read_layer(spark, bronze_paths), lake)
     silver = read_layer(spark, silver_paths)

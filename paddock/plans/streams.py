@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paddock.plans.common import Tables
 from paddock.sources import run_folder
 from paddock.streaming import events as ev
-from paddock.streaming import race_state, rejoin, sinks
+from paddock.streaming import classification, merging, race_state, rejoin, sinks
 
 WATERMARK = "10 seconds"
 WINDOW = "5 minutes"
@@ -212,3 +212,17 @@ def stream_pit_rejoin(spark: SparkSession, tables_dir: str, stop_ms: int = 25_00
     updates = rejoin.rejoin_updates(ev.lap_event_stream(spark, replay.input), stop_ms)
     sinks.run_to_end(sinks.start_keyed_sink(updates, replay.sink("rejoin"), replay.checkpoint("rejoin")))
     return sinks.read_latest(spark, replay.sink("rejoin"), RACE_KEYS)
+
+
+def follow_races(spark: SparkSession, replay: Replay, files_per_trigger: int | None = 1) -> merging.MergingTable:
+    """Take in all laps that have arrived since the last run; the table can be read at any time meanwhile."""
+    table = merging.MergingTable(spark, replay.sink("races"), classification.CAR_DDL, classification.furthest_laps)
+    stream = ev.lap_event_stream(spark, replay.input, files_per_trigger).writeStream.foreachBatch(table.add)
+    sinks.run_to_end(stream.option("checkpointLocation", replay.checkpoint("races")).trigger(availableNow=True).start())
+    return table
+
+
+def race_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The classification of all races in one compact table, followed live and corrected by late laps."""
+    table = follow_races(spark, prepare_replay(spark, tables_dir, "race_archive"))
+    return classification.classify(table.read())
