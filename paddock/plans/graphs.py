@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import graph
+from paddock.operators import graph, links
 from paddock.plans.common import Tables
 from paddock.sources import run_folder, write_table
 
@@ -83,3 +83,24 @@ def shared_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constructor pairs ranked by drivers in common."""
     t = Tables(spark, tables_dir)
     return graph.shared_drivers(t["results"], t["races"])
+
+
+def lineage_routes(spark: SparkSession, tables_dir: str, first: int | None = None, second: int | None = None) -> DataFrame:
+    """The shortest route between two teams in the chronology, in either direction; between every two if none are given."""
+    routes = links.shortest_routes(_lineage(Tables(spark, tables_dir)), first, second)
+    return routes.select("a", "b", F.col("hops").cast("int"), "route")
+
+
+def _careers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return graph.driver_team_edges(t["results"], t["races"], t["drivers"])
+
+
+def team_connectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each driver lies on the shortest links between constructors."""
+    return links.team_connectors(_careers(spark, tables_dir))
+
+
+def driver_team_leverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each constructor amplified a driver's points, from the driver's own point of view."""
+    return links.team_leverage(_careers(spark, tables_dir))
