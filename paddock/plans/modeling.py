@@ -11,7 +11,7 @@ from paddock.models import metrics, pipelines
 from paddock.models.pipelines import PODIUM_SPEC, Q3_SPEC
 from paddock.operators import features
 from paddock.plans.common import Tables
-from paddock.sources import run_folder, shared_root, write_table
+from paddock.sources import run_concurrently, run_folder, shared_root, write_table
 
 TRAIN_BEFORE = features.HOLDOUT_YEARS[0]
 # Two values each of tree depth, boosting rounds and step size (8 grid points).
@@ -266,3 +266,41 @@ def podium_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted against observed podium rate on the holdout seasons, in ten bins."""
     out, _, _ = fit_podium_model(spark, tables_dir)
     return spark.read.parquet(f"{out}/calibration")
+
+
+def backtest_seasons(table: DataFrame, since: int) -> DataFrame:
+    """Score each season from ``since`` on with a podium model fitted on earlier seasons only, and compare it with the grid.
+
+    ``table`` is the podium feature table, read several times.
+    """
+    spark, spec = table.sparkSession, PODIUM_SPEC
+    prepared = pipelines.prepare(table, spec).persist()
+    seasons = {row.year: row for row in prepared.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("podiums")).collect()}
+    earlier = {y: [r for g, r in seasons.items() if g < y] for y in seasons}
+    rows = [(y, sum(r.n for r in earlier[y]), s.n, int(s.podiums)) for y, s in seasons.items() if y >= since]
+    inputs, out = pipelines.GroupedInputs.of(prepared, spec, "year"), run_folder(spark, "season_backtest")
+
+    def score(year: int):
+        def fit() -> None:
+            known = inputs.assemble(prepared.filter(F.col("year") <= year), lambda g: g < year)
+            model = pipelines.logistic().fit(known.filter(F.col("year") < year))
+            scored = model.transform(known.filter(F.col("year") == year))
+            write_table(scored.select("year", "label", vector_to_array("probability")[1].alias("score")), f"{out}/scored={year}")
+        return fit
+
+    fitted = {y: score(y) for y, n, *_ in rows if 0 < sum(r.podiums for r in earlier[y]) < n}
+    run_concurrently(fitted, workers=8)
+    prepared.unpersist()
+    # A start from the pit lane (grid 0) comes last.
+    slots = table.filter(F.col("year") >= since).select("year", F.col(spec.label).alias("label"), F.when(F.col("grid") > 0, -F.col("grid")).otherwise(-(10**6)).alias("score"))
+    found = spark.createDataFrame(rows, "year INT, train_rows BIGINT, test_rows BIGINT, podiums BIGINT")
+    scored = spark.read.parquet(*[f"{out}/scored={y}" for y in fitted]) if fitted else slots.limit(0)
+    return (
+        found.join(metrics.roc_auc_by(scored, "year").withColumnRenamed("auc", "model_auc"), "year", "left")
+        .join(metrics.roc_auc_by(slots, "year").withColumnRenamed("auc", "grid_auc"), "year", "left")
+    )
+
+
+def season_backtest(spark: SparkSession, tables_dir: str, since: int = 2006) -> DataFrame:
+    """Could the podium model have been trusted in each season, and does it beat the starting grid?"""
+    return backtest_seasons(_materialized(spark, podium_features(Tables(spark, tables_dir))), since)
