@@ -204,7 +204,7 @@ def dominance_windows(constructor_standings: DataFrame, races: DataFrame) -> Dat
     )
 
 
-def home_advantage(
+def home_and_away(
     spark: SparkSession,
     results: DataFrame,
     races: DataFrame,
@@ -212,13 +212,13 @@ def home_advantage(
     drivers: DataFrame,
     nationality_country: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Home and away mean points per driver with Welch's t statistic."""
+    """Results of drivers and circuits with a known country, and whether each was at home (``is_home``)."""
     mapping = nationality_country or NATIONALITY_COUNTRY
     lookup = spark.createDataFrame(
         [(k.strip().lower(), v.strip().lower()) for k, v in mapping.items()], "nat STRING, home STRING"
     )
     countries = lookup.select(F.col("home").alias("country_key")).distinct()
-    rows = (
+    return (
         results_with_race(results, races, ("circuitId",))
         .join(F.broadcast(circuits.select("circuitId", _fold(F.col("country")).alias("country_key"))), "circuitId")
         .join(F.broadcast(countries), "country_key", "left_semi")
@@ -226,6 +226,10 @@ def home_advantage(
         .join(F.broadcast(lookup), "nat")
         .withColumn("is_home", F.col("home") == F.col("country_key"))
     )
+
+
+def home_advantage(rows: DataFrame) -> DataFrame:
+    """Home and away mean points per driver with Welch's t statistic, from :func:`home_and_away`."""
     home_pts = F.when(F.col("is_home"), F.col("points"))
     away_pts = F.when(~F.col("is_home"), F.col("points"))
     stats = rows.groupBy("driverId").agg(

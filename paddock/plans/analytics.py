@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import insights, profiling, rivals, tyres
+from paddock.operators import insights, permutation, profiling, rivals, tyres
 from paddock.operators.laps import fastest_lap
 from paddock.plans.common import Tables
 from paddock.sources import SOURCE_TABLES, union_all
@@ -46,10 +46,19 @@ def dominance_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.dominance_windows(t["constructor_standings"], t["races"])
 
 
+def _home_and_away(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return insights.home_and_away(spark, t["results"], t["races"], t["circuits"], t["drivers"])
+
+
 def home_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home and away mean points per driver with Welch's t."""
-    t = Tables(spark, tables_dir)
-    return insights.home_advantage(spark, t["results"], t["races"], t["circuits"], t["drivers"])
+    return insights.home_advantage(_home_and_away(spark, tables_dir))
+
+
+def home_advantage_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each driver's home points, and those of all, would be if home made no difference."""
+    return permutation.home_points_test(_home_and_away(spark, tables_dir))
 
 
 def wet_circuit_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
