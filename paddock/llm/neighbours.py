@@ -158,7 +158,7 @@ def search(vectors: DataFrame, is_query: Column, count: int = 10, key: str = "ve
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score``, the Euclidean distance in double precision, nearest
     first, ties to the smaller key. A row is no neighbour of its own. Vectors that are null,
     empty or zero, hold null or non-finite components, or differ in length from most others take no part. Equal vectors are one node
-    of the graph. Other columns are not read. An empty table gives an empty result.
+    of the graph. A key that repeats counts once with each of its vectors, and asks with the smallest of them. Other columns are not read. An empty table gives an empty result.
     """
     whole = F.forall("_vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = vectors.select(F.col(key).alias("_key"), F.col(vector).alias("_vector"), is_query.alias("_asks"))
@@ -170,7 +170,7 @@ def search(vectors: DataFrame, is_query: Column, count: int = 10, key: str = "ve
 
     # Of equal vectors, the smallest keys are all that a result can hold.
     ranked = F.row_number().over(Window.partitionBy("_vector").orderBy("_key"))
-    first = rows.select("_vector", "_key").withColumn("_place", ranked).filter(F.col("_place") <= count + 1)
+    first = rows.select("_vector", "_key").distinct().withColumn("_place", ranked).filter(F.col("_place") <= count + 1)
     distinct = cut(first.groupBy("_vector").agg(F.array_sort(F.collect_list("_key")).alias("keys")).withColumn("node", F.monotonically_increasing_id()))
     total = distinct.count()
     sample = distinct.filter(F.pmod(F.xxhash64("node"), F.lit(max(1, total // LANDMARKS))) == 0).select("node", "_vector").collect()
@@ -185,12 +185,13 @@ def search(vectors: DataFrame, is_query: Column, count: int = 10, key: str = "ve
 
     nodes = cut(distinct.withColumn("_placed", place("_vector")).select("node", "keys", "_vector", "_placed.*"))
     edges = build_graph(nodes)
-    asking = rows.filter("_asks").select(F.col("_key").alias("query_id"), "_vector").join(nodes, "_vector")
+    asking = rows.filter("_asks").groupBy(F.col("_key").alias("query_id")).agg(F.min("_vector").alias("_vector")).join(nodes, "_vector")
     starts = F.array_union("landmarks", F.array("node"))
     queries = cut(asking.select("query_id", F.col("code").alias("aim"), starts.alias("starts"), F.col("_vector").alias("wanted")))
     pool = walk(queries, nodes, edges)
     found = pool.select("query_id", "node").join(nodes.select("node", "keys", "_vector"), "node").join(queries.select("query_id", "wanted"), "query_id")
     scored = found.withColumn("score", _euclidean(F.col("wanted"), F.col("_vector"))).select("query_id", "score", F.explode("keys").alias(key))
+    scored = scored.groupBy("query_id", key).agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", key))
     ranked = scored.filter(F.col(key) != F.col("query_id")).withColumn("rank", rank).filter(F.col("rank") <= count)
     return ranked.select("query_id", "rank", key, "score")

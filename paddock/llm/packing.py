@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.common import cut
-from paddock.llm.tokens import encode, encoding
+from paddock.llm.tokens import encode_documents, encoding
 
 BLOCK_PIECES = 30_000
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 3, 4
@@ -119,7 +119,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, t
     def cut_up(texts: pa.Array) -> pa.Array:
         bpe, rows, kept, first = encoding(ranks_file), [], [np.zeros(0, "<i4")], [0]
         for body in texts:
-            ids = np.array([*encode(bpe, body.as_py() or ""), end_id], "<i4")
+            ids = np.array([*encode_documents(bpe, body.as_py() or ""), end_id], "<i4")
             starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
             ends = [*starts[1:], len(ids)]
             rows += [(i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(starts, ends, strict=True))]

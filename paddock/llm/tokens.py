@@ -38,3 +38,16 @@ def encode(bpe: tiktoken.Encoding, text: str) -> list[int]:
         ids += bpe.encode_ordinary(text[at : blank.start()]) + bpe._encode_single_piece(text[blank.start() : stop])
         at = stop
     return ids + bpe.encode_ordinary(text[at:])
+
+
+#: A text may hold this string to end one document and begin the next.
+END_OF_TEXT = "<|endoftext|>"
+
+
+def encode_documents(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """Like :func:`encode`, but ``END_OF_TEXT`` is the one token after the vocabulary's last."""
+    first, *others = text.split(END_OF_TEXT)
+    ids = encode(bpe, first)
+    for part in others:
+        ids += [bpe.n_vocab, *encode(bpe, part)]
+    return ids

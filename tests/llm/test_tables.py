@@ -165,3 +165,29 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_docs, no_docs, tmp
         if name == "odd":
             assert kept[0] == {*range(4, 14), None} and {5, 7, 8, 10} <= kept[1] and not {6, 11} & kept[1]
             assert kept[2] == kept[1] - {7 if 7 not in kept[2] else -1}
+
+
+def test_repeated_keys_take_one_place_each(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(60)]
+    repeated = [*rows, *[rows[0]] * 3, *[rows[7]] * 2, (8, rows[9][1])]
+    found = neighbours.search(spark.createDataFrame(repeated, "vec_id BIGINT, embedding ARRAY<DOUBLE>"), F.col("vec_id") < 2).collect()
+    for query in (0, 1):
+        mine = sorted((r.rank, r.vec_id) for r in found if r.query_id == query)
+        assert [rank for rank, _ in mine] == list(range(1, 11)) and len({i for _, i in mine}) == 10
+
+
+def test_packed_ids_are_those_of_the_vocabulary(spark):
+    whole = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>x", "<|endoftext|", "no end", "tail <|endoftext|>", "  <|endoftext|>\n\n  y"]
+    packed = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"), RANKS, with_ids=True)
+    assert {r.doc_id: list(r.ids) for r in packed.collect()} == {i: [*whole.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+
+
+def test_pipeline_stages_keep_the_tables_own_columns(spark, odd_docs):
+    own = {"n_words": 777, "n_removed": 778, "kept": "own", "score": 0.5, "lang_pred": "own", "copies": 779, "size": 780, "target": "own"}
+    docs = odd_docs.withColumns({c: F.lit(v) for c, v in own.items()})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns
+        assert left.select(*own).distinct().collect() == [tuple(own.values())]
