@@ -19,6 +19,12 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("digest"))
 
 
+def _set_apart(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """Rename columns that a stage does not use, so that none clashes with what an operator adds; and how to select all as they were."""
+    names = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c not in used}
+    return docs.withColumnsRenamed(names), [F.col(names.get(c, c)).alias(c) for c in docs.columns]
+
+
 def _one_of_each(docs: DataFrame) -> DataFrame:
     """Rows that repeat an ``_id`` go."""
     return docs.withColumn("_row", F.row_number().over(Window.partitionBy("_id").orderBy("_id"))).filter("_row = 1").drop("_row")
@@ -27,8 +33,9 @@ def _one_of_each(docs: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language can be told: those with a letter. A missing ``lang`` is filled in."""
     model = language.train(docs, tokenizer_file("piece_bpe_32k.model"))
-    told = language.predict(docs, model).filter("score > 0")
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    apart, columns = _set_apart(docs, "text", "lang")
+    told = language.predict(apart, model).filter("score > 0")
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*columns)
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,9 +47,10 @@ def one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occurred before. Documents without any stay as they are, those with nothing else go."""
-    cut = substring.remove_repeats(docs).filter("n_removed < n_words or n_words = 0")
+    apart, columns = _set_apart(docs, "doc_id", "text", "n_chars")
+    cut = substring.remove_repeats(apart).filter("n_removed < n_words or n_words = 0")
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
