@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paddock.functions import lap_time_to_ms
 from paddock.operators import sequences
 from paddock.operators.sequences import CONTEXT, ORD
+from paddock.sources.sinks import run_concurrently
 
 DEFAULT_Q3_CUTOFF = 10
 HOLDOUT_YEARS = (2022, 2023, 2024)
@@ -57,13 +58,11 @@ def rolling_q3_rate(qualifying: DataFrame, races: DataFrame, sessions: int = 5)
 def points_form(standings: DataFrame, races: DataFrame, entity: str, id_col: str, previous: int = 3) -> DataFrame:
     """Points scored per race from season-to-date standings, and their sum over the
     ``previous`` races before each one (across seasons)."""
-    rows = _with_race(standings, races)
     order = ["date", "round", "raceId", id_col]
-    season, w1 = sequences.with_lookback(rows, [entity, "year"], order, 1)
-    per_race = (
-        season.withColumn("race_points", F.col("points") - F.coalesce(F.lag("points").over(w1), F.lit(0.0)))
-        .filter(~F.col(CONTEXT))
-        .drop(ORD, sequences.CHUNK, CONTEXT)
+    # A season of one entity fits a plain window; only the history over all seasons needs the chunked one.
+    season = Window.partitionBy(entity, "year").orderBy(*order)
+    per_race = _with_race(standings, races).withColumn(
+        "race_points", F.col("points") - F.coalesce(F.lag("points").over(season), F.lit(0.0))
     )
     history, w3 = sequences.with_lookback(per_race, [entity], order, previous)
     return (
@@ -125,42 +124,18 @@ def circuit_podium_rate(results: DataFrame, races: DataFrame) -> DataFrame:
 def pre_race_standing(results: DataFrame, driver_standings: DataFrame, races: DataFrame) -> DataFrame:
     """As-of lookup: the driver's latest standings of the same season strictly before each race.
 
-    Result rows (probes) and standings rows form one ordered stream per driver
-    and season; a race's probes sort before its own standings and standings of
-    one race by id. A running count of standings rows numbers each standings
-    row, and tells each probe the number of the latest standings row before it;
-    an equi-join on (driver, season, number) fetches it.
+    Result rows (probes) and standings rows form one ordered stream per driver and
+    season; a race's probes sort before its own standings, and standings of one race by
+    id. Each probe takes the last standings row before it.
     """
-    probes = _with_race(results, races).select(
-        "driverId", "year", "date", "round", "raceId",
-        F.lit(0).alias("_kind"), F.col("resultId"), F.lit(None).cast("bigint").alias("_sid"),
-    )
-    standings = _with_race(driver_standings, races).select(
-        "driverId", "year", "date", "round", "raceId",
-        F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("resultId"), F.col("driverStandingsId").alias("_sid"),
-    )
-    numbered = sequences.running_totals(
-        probes.unionByName(standings), ["driverId", "year"], ["date", "round", "raceId", "_kind", "_sid", "resultId"],
-        {"_is_standing": F.col("_kind")},
-    )
-    latest = (
-        numbered.filter(F.col("_kind") == 1)
-        .select("driverId", "year", F.col("_is_standing_before").alias("_n"), "_sid")
-        .join(
-            driver_standings.select(
-                F.col("driverStandingsId").alias("_sid"), F.col("position").alias("pre_race_position"),
-                F.col("points").alias("pre_race_points"),
-            ),
-            "_sid",
-        )
-        .drop("_sid")
-    )
-    wanted = numbered.filter(F.col("_kind") == 0).select(
-        "resultId", "raceId", "driverId", "year", (F.col("_is_standing_before") - 1).alias("_n")
-    )
-    return wanted.join(latest, ["driverId", "year", "_n"], "left").select(
-        "resultId", "raceId", "driverId", "pre_race_position", "pre_race_points"
-    )
+    when = ["driverId", "year", "date", "round", "raceId"]
+    probes = _with_race(results, races).select(*when, "resultId")
+    standing = F.struct(F.col("position").alias("pre_race_position"), F.col("points").alias("pre_race_points"))
+    standings = _with_race(driver_standings, races).select(*when, F.col("driverStandingsId").alias("_sid"), standing.alias("_standing"))
+    stream = Window.partitionBy("driverId", "year").orderBy("date", "round", "raceId", F.col("_sid").asc_nulls_first())
+    latest = F.last("_standing", ignorenulls=True).over(stream.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = probes.unionByName(standings, allowMissingColumns=True).withColumn("_latest", latest)
+    return merged.filter(F.col("resultId").isNotNull()).select("resultId", "raceId", "driverId", "_latest.*")
 
 
 def prior_race_pit_stops(results: DataFrame, races: DataFrame, pit_stops: DataFrame) -> DataFrame:
@@ -205,17 +180,20 @@ def q3_feature_table(
         "qualifyId", "raceId", "driverId", "constructorId", "circuitId", "year",
         in_q3(F.col("position")).alias("in_q3"),
     )
-    rate = rolling_q3_rate(qualifying, races).select("qualifyId", "q3_rate")
-    dform = first_by_id(driver_points_form(driver_standings, races), ["raceId", "driverId"], "driverStandingsId",
-                        ["points_form"]).withColumnRenamed("points_form", "driver_form")
-    cform = first_by_id(constructor_points_form(constructor_standings, races), ["raceId", "constructorId"],
-                        "constructorStandingsId", ["points_form"]).withColumnRenamed("points_form", "constructor_form")
+    # Each history is sorted by a job of its own; they run side by side.
+    found = run_concurrently({
+        "rate": lambda: rolling_q3_rate(qualifying, races).select("qualifyId", "q3_rate"),
+        "driver": lambda: driver_points_form(driver_standings, races),
+        "constructor": lambda: constructor_points_form(constructor_standings, races),
+        "bounds": lambda: season_bounds(base),
+    })
+    form = lambda name: first_by_id(found[name], ["raceId", f"{name}Id"], f"{name}StandingsId", ["points_form"])
     joined = (
-        base.join(rate, "qualifyId", "left")
-        .join(dform, ["raceId", "driverId"], "left")
-        .join(cform, ["raceId", "constructorId"], "left")
+        base.join(found["rate"], "qualifyId", "left")
+        .join(form("driver").withColumnRenamed("points_form", "driver_form"), ["raceId", "driverId"], "left")
+        .join(form("constructor").withColumnRenamed("points_form", "constructor_form"), ["raceId", "constructorId"], "left")
     )
-    a, b = season_bounds(base)
+    a, b = found["bounds"]
     return joined.select(
         "qualifyId", "raceId", "driverId", "constructorId", "circuitId", "year", "in_q3", "q3_rate",
         "driver_form", "constructor_form", season_norm(a, b).alias("season_norm"),
@@ -235,16 +213,17 @@ def podium_feature_table(
         quali.withColumnRenamed("position", "qualifying_position"), ["raceId", "driverId"], "qualifyId",
         ["qualifying_position", "gap_best_ms"],
     )
-    cpr = circuit_podium_rate(results, races).select(
-        "raceId", "constructorId", F.col("podium_rate").alias("circuit_podium_rate")
-    )
+    found = run_concurrently({
+        "rate": lambda: circuit_podium_rate(results, races),
+        "pits": lambda: prior_race_pit_stops(results, races, pit_stops),
+    })
+    cpr = found["rate"].select("raceId", "constructorId", F.col("podium_rate").alias("circuit_podium_rate"))
     pre = pre_race_standing(results, driver_standings, races).select("resultId", "pre_race_position")
-    pits = prior_race_pit_stops(results, races, pit_stops)
     return (
         base.join(quali_first, ["raceId", "driverId"], "left")
         .join(cpr, ["raceId", "constructorId"], "left")
         .join(pre, "resultId", "left")
-        .join(pits, ["raceId", "driverId"], "left")
+        .join(found["pits"], ["raceId", "driverId"], "left")
         .select(
             "resultId", "raceId", "driverId", "constructorId", "circuitId", "year", "is_podium", "grid",
             "qualifying_position", "gap_best_ms", "circuit_podium_rate", "pre_race_position", "prior_pit_stops",

@@ -51,3 +51,30 @@ def test_later_seasons_never_reach_a_backtest(spark, entries):
     turned = [(*e[:3], 77, e[4], e[5], 1 - e[6], *e[7:]) if e[5] > 2006 else e for e in entries]
     again = {r.year: r for r in modeling.backtest_seasons(spark.createDataFrame(turned, DDL), 2003).collect()}
     assert all(again[y] == found[y] for y in range(2003, 2007)) and again[2008].model_auc != found[2008].model_auc
+
+
+def test_feature_vectors_hold_the_tables_values(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    vectors = {(r.model, r.row_id): r for r in modeling.feature_vectors(spark, tables).collect()}
+    seen = 0
+    for name, spec, table in (("q3", pipelines.Q3_SPEC, modeling.q3_feature_table), ("podium", PODIUM_SPEC, modeling.podium_feature_table)):
+        rows = table(spark, tables).collect()
+        train = [r for r in rows if r.year < 2022]
+        means = {c: sum(float(r[c]) for r in train if r[c] is not None) / max(1, sum(r[c] is not None for r in train)) for c in spec.numeric}
+        labels = {}
+        for c in pipelines.CATEGORICAL:
+            values = [str(r[c]) for r in train if r[c] is not None]
+            labels[c] = sorted(set(values), key=lambda v, values=values: (-values.count(v), v))
+        for r in rows:
+            expected = []
+            for c in pipelines.CATEGORICAL:
+                # One place for each trained value, one for missing and new ones, and one that stays empty.
+                slots = [0.0] * (len(labels[c]) + 2)
+                slots[labels[c].index(str(r[c])) if str(r[c]) in labels[c] else len(labels[c])] = 1.0
+                expected += slots
+            expected += [means[c] if r[c] is None else float(r[c]) for c in spec.numeric]
+            found = vectors[name, r[spec.id_col]]
+            assert list(found.features) == pytest.approx(expected) and found.label == r[spec.label]
+            assert found.split == ("test" if 2022 <= r.year <= 2024 else "train")
+            seen += 1
+    assert seen == len(vectors) > 100
