@@ -159,6 +159,11 @@ def raw_lap_fastest_from_text(spark: SparkSession, text_path: str) -> DataFrame:
     return laps.fastest_lap(parsed)
 
 
+def fastest_lap_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
+    """The first fastest laps by race and driver, for a look at the table without sorting all of it."""
+    return laps.preview(laps.fastest_lap(Tables(spark, tables_dir).laps_s), ["raceId", "driverId"], rows)
+
+
 def fastest_lap_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fastest lap per race and driver with a ranking window instead of an aggregate."""
     return laps.fastest_lap_ranked(Tables(spark, tables_dir).laps_s)

@@ -130,18 +130,27 @@ def stream_late_drop(spark: SparkSession, tables_dir: str, n_files: int = REPLAY
     )
 
 
-def _run_race_queries(spark: SparkSession, replay: Replay, pit_window: int) -> None:
-    """Audit log, plus one stateful query feeding the race-table and per-car leaderboard sinks."""
-    _audit(spark, replay)
-    updates = race_state.race_updates(ev.lap_event_stream(spark, replay.input), pit_window)
+def _race_updates(spark: SparkSession, replay: Replay, pit_window: int) -> DataFrame:
+    """Changed rows of the race table. Its state has no timeout, so laps behind the watermark still count."""
+    return race_state.race_updates(ev.lap_event_stream(spark, replay.input).withWatermark("lap_timestamp", WATERMARK), pit_window)
+
+
+def _run_race_queries(spark: SparkSession, replay: Replay, pit_window: int, stop_after: int | None = None) -> None:
+    """Audit log, plus one stateful query feeding the race-table and per-car leaderboard sinks.
+
+    With ``stop_after``, each query is stopped once it has taken in so many more files, whatever it is doing then.
+    """
+    stream = ev.lap_event_stream(spark, replay.input)
+    sinks.run_to_end(sinks.start_audit_log(stream, replay.sink("audit"), replay.checkpoint("audit")), stop_after)
     targets = {replay.sink("race"): None, replay.sink("leaderboard"): sinks.latest_lap_per_car}
-    sinks.run_to_end(sinks.start_fan_out(updates, targets, replay.checkpoint("race")))
+    updates = _race_updates(spark, replay, pit_window)
+    sinks.run_to_end(sinks.start_fan_out(updates, targets, replay.checkpoint("race")), stop_after)
 
 
 def race_table(spark: SparkSession, tables_dir: str, pit_window: int = race_state.DEFAULT_PIT_WINDOW) -> DataFrame:
     """Final state of the live race table after the whole lap stream."""
     replay = prepare_replay(spark, tables_dir, "race_dashboard")
-    updates = race_state.race_updates(ev.lap_event_stream(spark, replay.input), pit_window)
+    updates = _race_updates(spark, replay, pit_window)
     sinks.run_to_end(sinks.start_keyed_sink(updates, replay.sink("race"), replay.checkpoint("race")))
     return sinks.read_latest(spark, replay.sink("race"), RACE_KEYS)
 
@@ -186,17 +195,17 @@ def stream_leaderboard_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.compact(spark, replay.sink("leaderboard"), ["raceId", "driverId"], [F.col("lap").desc()])
 
 
-def restarted_replay(spark: SparkSession, tables_dir: str, n_files: int = 4, stops=(2, 3)) -> Replay:
-    """Run the race queries in stages on the same checkpoints: stop after slice 2 of
-    ``n_files`` and again mid-run, then restart until all files are processed."""
+def restarted_replay(spark: SparkSession, tables_dir: str, n_files: int = 4, first: int = 2) -> Replay:
+    """Run the race queries on the same checkpoints: to the end of the ``first`` slices, then over the
+    others but stopped while files are left, then to the end."""
     replay = Replay(run_folder(spark, "restart"))
     cuts = ev.event_time_cuts(Tables(spark, tables_dir)["races"], n_files)
     slices = ev.stage_events(lap_events_of(spark, tables_dir), replay.staging, cuts)
-    published = 0
-    for upto in (*stops, slices):
-        ev.publish_slices(spark, replay.staging, replay.input, range(published, upto))
-        published = upto
-        _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW)
+    ev.publish_slices(spark, replay.staging, replay.input, range(first))
+    _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW)
+    ev.publish_slices(spark, replay.staging, replay.input, range(first, slices))
+    _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW, stop_after=1)
+    _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW)
     return replay
 
 

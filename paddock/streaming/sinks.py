@@ -9,6 +9,8 @@ the latest row per key (merge on read).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from paddock.operators.ranking import first_rows
 
 
-def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    """Block until an available-now query has processed all input, surfacing its error."""
+def run_to_end(query: StreamingQuery, stop_after: int | None = None) -> StreamingQuery:
+    """Block until an available-now query has processed all input, surfacing its error.
+
+    With ``stop_after``, stop it as soon as it has finished that many micro-batches.
+    """
+    if stop_after is not None:
+        while query.isActive and sum(p.numInputRows > 0 for p in query.recentProgress) < stop_after:
+            time.sleep(0.01)
+        query.stop()
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

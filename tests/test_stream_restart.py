@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from paddock.plans import streams
-from paddock.streaming import sinks
+from paddock.sources import run_folder
+from paddock.streaming import events, sinks
 
 
 def test_restart_keeps_every_sink_exact(spark, sf_dir):
@@ -17,3 +18,18 @@ def test_restart_keeps_every_sink_exact(spark, sf_dir):
     assert_matches(board, sf_dir, "stream_leaderboard_sink")
     race = sinks.read_latest(spark, replay.sink("race"), streams.RACE_KEYS)
     assert_matches(race, sf_dir, "race_dashboard_stream")
+
+
+def test_a_stopped_query_leaves_input(spark, sf_dir):
+    replay = streams.Replay(run_folder(spark, "test_stop"))
+    for part in spark.range(40).withColumn("lap_timestamp", F.timestamp_seconds("id")).randomSplit([1.0] * 6, 1):
+        laps = part.selectExpr("1L AS raceId", "id AS driverId", "1 AS lap", "1 AS lap_time_ms", "id AS cumulative_ms", "lap_timestamp", "false AS pit_flag")
+        events.publish_events(laps.coalesce(1), replay.input, "append")
+
+    def run(stop_after):
+        stream = events.lap_event_stream(spark, replay.input)
+        sinks.run_to_end(sinks.start_audit_log(stream, replay.sink("audit"), replay.checkpoint("audit")), stop_after)
+        return spark.read.schema(events.LAP_EVENT_SCHEMA).parquet(replay.sink("audit")).count()
+
+    assert 0 < run(1) < 40
+    assert run(None) == 40
