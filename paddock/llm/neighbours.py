@@ -3,7 +3,7 @@
 Every vector keeps its ``NEIGHBOURS`` nearest found so far. They start out as the nearest
 among vectors that share a close landmark. Each round then joins every vector with its
 neighbours, in both directions, and compares those with each other: a neighbour's
-neighbour is likely a neighbour. Rounds go on until hardly any edge changes, so a poor start
+neighbour is likely a neighbour. Rounds go on until few edges change, so a poor start
 costs more rounds, not neighbours. Queries walk the graph greedily: the nearest nodes found
 so far are expanded until none of them has an unvisited neighbour that is nearer.
 
@@ -15,23 +15,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.common import cut
 
 NEIGHBOURS = 32
-#: The graph is done when a round replaces no more than this share of its edges.
-SETTLED = 0.001
+#: The graph is done when a round replaces no more than this share of its edges. The walk makes up for
+#: edges still missing: it then finds 96 % of the true ten nearest among 51,282 vectors of 64 components.
+SETTLED = 0.05
 #: Nodes that a query keeps as the nearest so far.
 POOL = 192
 #: Landmarks are a sample of about so many vectors; each vector joins those nearest to it.
 LANDMARKS, JOINED = 256, 3
 #: Most vectors of a landmark that are compared with each other at once.
 PART = 1024
-#: New candidates that a vector gets from one common neighbour in a round; later rounds offer the rest.
-OFFERED = 6
 
 
 def encode(vectors: np.ndarray) -> list[bytes]:
@@ -58,43 +56,45 @@ def nearest(rows: DataFrame, group: str, order: list[str], count: int) -> DataFr
     return rows.withColumn("_place", place).filter(F.col("_place") <= count).drop("_place")
 
 
-def offers(groups: pa.Array, most: pa.Array) -> pa.Array:
-    """For each member (node, code, worst, known) of a group its nearest others that it does not know, if nearer than its worst neighbour."""
-    out = []
-    for group, count in zip(groups, most.to_pylist(), strict=True):
+def offers(groups: pa.Array) -> pa.Array:
+    """For each member (node, code, worst, fresh) of a group its nearest others, if nearer than its worst neighbour.
+
+    Pairs without a fresh member have met before. More than ``NEIGHBOURS`` offers from one group could never all be kept.
+    """
+    counts, parts = [], []
+    for group in groups:
         members = group.values
-        node, worst = (members.field(n).to_numpy(zero_copy_only=False) for n in ("node", "worst"))
+        node, worst, fresh = (members.field(n).to_numpy(zero_copy_only=False) for n in ("node", "worst", "fresh"))
         vectors = decode(members.field("code"))
         between = apart(vectors, vectors)
         np.fill_diagonal(between, np.inf)
-        known, order = members.field("known"), np.argsort(node)
-        others = known.flatten().to_numpy(zero_copy_only=False)
-        at = order[np.minimum(np.searchsorted(node, others, sorter=order), len(node) - 1)]
-        here = node[at] == others
-        between[np.repeat(np.arange(len(node)), pc.list_value_length(known))[here], at[here]] = np.inf
-        k = min(count, len(node) - 1)
-        best = np.argpartition(between, k - 1, axis=1)[:, :k] if k else np.zeros((len(node), 0), int)
-        distance = np.take_along_axis(between, best, 1)
-        i, j = np.nonzero(distance < worst[:, None])
-        found = zip(node[i].tolist(), node[best[i, j]].tolist(), distance[i, j].tolist(), strict=True)
-        out.append([{"node": a, "other": b, "distance": d} for a, b, d in found])
-    return pa.array(out, pa.list_(pa.struct([("node", pa.int64()), ("other", pa.int64()), ("distance", pa.float32())])))
-
-
-def _offered(members: DataFrame, group: list[str], count: int) -> DataFrame:
-    """Distinct offers (node, other, distance) from each group of (node, code, worst, known)."""
-    gathered = members.groupBy(*group).agg(F.collect_list(F.struct("node", "code", "worst", "known")).alias("members"))
+        between[np.ix_(~fresh, ~fresh)] = np.inf
+        if len(node) > NEIGHBOURS + 1:
+            worst = np.minimum(worst, np.nextafter(np.partition(between, NEIGHBOURS - 1, axis=1)[:, NEIGHBOURS - 1], np.float32(np.inf)))
+        i, j = np.nonzero(between < worst[:, None])
+        counts.append(len(i))
+        parts.append((node[i], node[j], between[i, j]))
+    columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.zeros(0)] * 3
+    kinds = {"node": pa.int64(), "other": pa.int64(), "distance": pa.float32()}
+    flat = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)], list(kinds))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), flat)
+
+
+def _offered(members: DataFrame, *group: str) -> DataFrame:
+    """Offers (node, other, distance) from each group of (node, code, worst, fresh)."""
+    gathered = members.groupBy(*group).agg(F.collect_list(F.struct("node", "code", "worst", "fresh")).alias("members"))
     compare = F.arrow_udf(offers, "array<struct<node:long,other:long,distance:float>>")
-    return gathered.select(F.inline(compare("members", F.lit(count))))
+    return gathered.filter(F.exists("members", lambda m: m["fresh"])).select(F.inline(compare("members")))
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
-    """Edges (node, other, distance) to up to ``NEIGHBOURS`` near vectors for each of ``nodes`` (node, code, landmarks).
+    """Edges (node, other, distance, fresh) to up to ``NEIGHBOURS`` near vectors for each of ``nodes`` (node, code, landmarks).
 
+    Two neighbours of a node are compared once, when the later of them has just become one.
     A changed edge is always shorter than the one it replaces, so the rounds come to an end.
     """
-    far, none = F.lit(float("inf")).cast("float"), F.array().cast("array<long>")
-    joined = nodes.select("node", "code", F.explode("landmarks").alias("landmark"), far.alias("worst"), none.alias("known"))
+    far, fresh = F.lit(float("inf")).cast("float"), F.lit(True).alias("fresh")
+    joined = nodes.select("node", "code", F.explode("landmarks").alias("landmark"), far.alias("worst"), fresh)
     sizes = joined.groupBy("landmark").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
     dealt = joined.join(sizes, "landmark").withColumn("part", F.pmod(F.xxhash64("node", "landmark"), "parts"))
 
@@ -102,25 +102,24 @@ def build_graph(nodes: DataFrame) -> DataFrame:
         distinct = edges.groupBy("node", "other").agg(F.min("distance").alias("distance"), F.min("fresh").alias("fresh"))
         return cut(nearest(distinct, "node", ["distance", "other"], NEIGHBOURS))
 
-    fresh = F.lit(True).alias("fresh")
-    edges = best(_offered(dealt, ["landmark", "part"], NEIGHBOURS).select("*", fresh))
+    edges = best(_offered(dealt, "landmark", "part").select("*", fresh))
     while edges.filter("fresh").count() > SETTLED * edges.count():
-        worst = F.when(F.count(F.lit(1)) == NEIGHBOURS, F.max("distance"))
-        lists = edges.groupBy("node").agg(worst.alias("worst"), F.collect_list("other").alias("known"))
-        known = nodes.select("node", "code").join(lists, "node", "left").withColumns({"worst": F.coalesce("worst", far), "known": F.coalesce("known", none)})
-        near = both_ways(edges).unionByName(nodes.select("node", F.col("node").alias("other")))
+        worst = edges.groupBy("node").agg(F.when(F.count(F.lit(1)) == NEIGHBOURS, F.max("distance")).alias("worst"))
+        known = nodes.select("node", "code").join(worst, "node", "left").withColumn("worst", F.coalesce("worst", far))
+        near = both_ways(edges).unionByName(nodes.select("node", F.col("node").alias("other"), F.lit(False).alias("fresh")))
         members = near.withColumnsRenamed({"node": "hub", "other": "node"}).join(known, "node")
-        edges = best(edges.withColumn("fresh", F.lit(False)).unionByName(_offered(members, ["hub"], OFFERED).select("*", fresh)))
-    return edges.drop("fresh")
+        edges = best(edges.withColumn("fresh", F.lit(False)).unionByName(_offered(members, "hub").select("*", fresh)))
+    return edges
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
-    """Each node's neighbours and up to as many nodes that have it as theirs, as (node, other).
+    """Each node's neighbours and up to as many nodes that have it as theirs, as (node, other, fresh).
 
     The cap keeps popular nodes from gathering the whole graph; it costs some recall, never a row.
     """
-    back = nearest(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance"), "node", ["distance", "other"], NEIGHBOURS)
-    return edges.select("node", "other").union(back.select("node", "other")).distinct()
+    turned = edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance", "fresh")
+    back = nearest(turned, "node", ["distance", "other"], NEIGHBOURS).drop("distance")
+    return edges.select("node", "other", "fresh").unionByName(back).groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
 
 
 def walk(queries: DataFrame, nodes: DataFrame, edges: DataFrame, max_steps: int = 100) -> DataFrame:
