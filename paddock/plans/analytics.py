@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import insights, permutation, profiling, rivals, tyres
+from paddock.operators import debriefs, insights, permutation, profiling, reconciliation, rivals, tyres
 from paddock.operators.laps import fastest_lap
 from paddock.plans.common import Tables
 from paddock.sources import SOURCE_TABLES, union_all
@@ -136,3 +136,21 @@ def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, nulls, blanks and distinct values of every column of every source table."""
     t = Tables(spark, tables_dir)
     return union_all([profiling.profile(t[name], name) for name in SOURCE_TABLES])
+
+
+def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where results disagree with the same car's laps or qualifying entry."""
+    t = Tables(spark, tables_dir)
+    return reconciliation.source_reconciliation(t["results"], t["lap_times"], t["qualifying"])
+
+
+def race_debrief(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each car won and lost places: at the start, on track or around pit stops."""
+    t = Tables(spark, tables_dir)
+    return debriefs.race_debrief(t["results"], t["lap_times"], t["pit_stops"])
+
+
+def circuit_deciding_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether qualifying or race pace better tells who finishes ahead at each circuit."""
+    t = Tables(spark, tables_dir)
+    return debriefs.circuit_deciding_factor(t["results"], t["races"], t.qualifying_s, t.laps_s)
