@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paddock.plans.common import Tables
 from paddock.sources import run_folder
 from paddock.streaming import events as ev
-from paddock.streaming import classification, merging, race_state, rejoin, sinks
+from paddock.streaming import classification, merging, podium_chance, race_state, rejoin, sinks
 
 WATERMARK = "10 seconds"
 WINDOW = "5 minutes"
@@ -235,3 +235,17 @@ def race_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classification of all races in one compact table, followed live and corrected by late laps."""
     table = follow_races(spark, prepare_replay(spark, tables_dir, "race_archive"))
     return classification.classify(table.read())
+
+
+def live_podium_chance(spark: SparkSession, tables_dir: str, first_year: int = 2022, last_year: int = 2024) -> DataFrame:
+    """After every lap of these seasons, how often cars placed like that in earlier seasons reached the podium."""
+    t = Tables(spark, tables_dir)
+    events, replay = lap_events_of(spark, tables_dir), Replay(run_folder(spark, "podium_chance"))
+    of_years = lambda years: events.join(t["races"].filter(years), "raceId", "left_semi")
+    past = podium_chance.podium_history(of_years(F.col("year") < first_year), t["results"])
+    past.write.parquet(f"{replay.root}/history")  # Every trigger reads it.
+    ev.publish_events(of_years(F.col("year").between(first_year, last_year)), replay.input)
+    board = race_state.race_updates(ev.lap_event_stream(spark, replay.input))
+    updates = podium_chance.with_chances(board, spark.read.parquet(f"{replay.root}/history"))
+    sinks.run_to_end(sinks.start_keyed_sink(updates, replay.sink("chances"), replay.checkpoint("chances")))
+    return sinks.read_latest(spark, replay.sink("chances"), RACE_KEYS)
