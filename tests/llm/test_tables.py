@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -191,3 +192,18 @@ def test_pipeline_stages_keep_the_tables_own_columns(spark, odd_docs):
         left = stage(spark, docs, "")
         assert left.columns == docs.columns
         assert left.select(*own).distinct().collect() == [tuple(own.values())]
+
+
+def test_a_group_offers_each_member_its_nearest_new_pairs():
+    x = np.random.default_rng(3).normal(size=(50, 8)).astype(np.float32)
+    codes, away = neighbours.encode(x), neighbours.apart(x, x)
+    np.fill_diagonal(away, np.inf)
+
+    def offered(fresh):
+        members = [{"node": i, "code": c, "worst": np.inf, "fresh": i in fresh} for i, c in enumerate(codes)]
+        kinds = pa.struct([("node", pa.int64()), ("code", pa.binary()), ("worst", pa.float32()), ("fresh", pa.bool_())])
+        return {(o["node"], o["other"]) for o in neighbours.offers(pa.array([members], pa.list_(kinds)))[0].as_py()}
+
+    assert offered(set()) == set()
+    assert offered({4}) == {p for i in range(50) if i != 4 for p in ((i, 4), (4, i))} - {(4, i) for i in np.argsort(away[4])[neighbours.NEIGHBOURS :]}
+    assert all(len([o for o in offered(set(range(50))) if o[0] == i]) >= neighbours.NEIGHBOURS for i in (0, 49))
