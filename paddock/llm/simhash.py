@@ -77,7 +77,8 @@ def close_pairs_forest(prints: DataFrame, radius: int) -> DataFrame:
     forest of its links instead of all of them, so dense groups of copies stay
     linear. A bucket over ``BLOCK`` values is split by hash, and each two of its parts
     meet in a piece of work of their own: nothing is left out and no task grows with
-    the bucket.
+    the bucket. Tables and bucket sizes are joined by sorting: Spark takes the tables for as
+    small as the fingerprints they repeat for every mask, and would send them to every machine.
     """
     values = prints.select("fingerprint").distinct()
     masks = F.array(*[F.lit(_signed(m)) for m in covering_masks(radius)])
@@ -87,7 +88,7 @@ def close_pairs_forest(prints: DataFrame, radius: int) -> DataFrame:
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     sizes = tables.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     part: Column = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    met = tables.join(sizes.select("table", "bucket", parts.alias("parts")), ["table", "bucket"]).withColumn("part", part)
+    met = tables.hint("merge").join(sizes.select("table", "bucket", parts.alias("parts")), ["table", "bucket"]).withColumn("part", part)
     blocks = (
         met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .groupBy("table", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))

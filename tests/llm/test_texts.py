@@ -44,6 +44,12 @@ def test_near_duplicates_match_all_pairs(odd_docs, no_docs, monkeypatch, block):
     assert simhash.near_duplicates(no_docs, 4, 4).count() == 0
 
 
+def test_bucket_tables_are_not_sent_to_every_machine(spark, capsys):
+    prints = spark.range(200).withColumnRenamed("id", "fingerprint")
+    simhash.close_pairs_forest(prints, 4).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(i * 37 % 101, (i + 1) * 37 % 101) for i in range(99)] + [(500, 501)], "a BIGINT, b BIGINT")
     assert {(r.root, r.n) for r in components(path).groupBy("root").agg(F.count("node").alias("n")).collect()} == {(0, 100), (500, 2)}
