@@ -2,22 +2,21 @@
 
 Ranking windows are not supported on streams, so one stateful operator keyed by
 race keeps that race's laps (``applyInPandasWithState``). Each micro-batch
-merges new laps into the race table, recomputes the race's derived values with
-vectorised pandas, and emits only rows whose values changed, so late or
+merges new laps into the race table, recomputes the race's derived values on
+NumPy arrays, and emits only rows whose values changed, so late or
 out-of-order laps re-rank the affected laps instead of being lost. A race is kept
 for good: its laps may arrive in any order and at any time. State size is
-bounded by one race.
+bounded by one race, a few bytes per lap.
 """
 
 from __future__ import annotations
 
-import io
 import sys
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,9 +25,9 @@ OUTPUT_DDL = (
     "raceId BIGINT, lap INT, driverId BIGINT, position INT, gap_to_leader_ms BIGINT, stint_lap INT, "
     "pit_flag BOOLEAN, places_gained INT, gap_change_ms BIGINT, pit_window BOOLEAN"
 )
-STATE_DDL = "laps BINARY"
+STATE_DDL = "packed BINARY"
 DERIVED = ["position", "gap_to_leader_ms", "stint_lap", "places_gained", "gap_change_ms", "pit_window"]
-INPUT_COLUMNS = ["driverId", "lap", "cumulative_ms", "pit_flag", "lap_timestamp"]
+INPUT_COLUMNS = ["driverId", "lap", "cumulative_ms", "pit_flag"]
 DEFAULT_PIT_WINDOW = 20
 
 # The state function runs in Python workers; ship this module with it by value so
@@ -36,81 +35,89 @@ DEFAULT_PIT_WINDOW = 20
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _to_bytes(df: pd.DataFrame) -> bytes:
-    sink = io.BytesIO()
-    table = pa.Table.from_pandas(df, preserve_index=False)
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue()
+def pack(laps: np.ndarray) -> bytes:
+    """Laps as bytes: a race's sorted columns change little from row to row, so their differences compress well."""
+    return zlib.compress(np.diff(laps, axis=1, prepend=0).tobytes(), 1)
 
 
-def _from_bytes(raw: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(io.BytesIO(raw)).read_all().to_pandas()
+def unpack(raw: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(raw), np.int64).reshape(len(INPUT_COLUMNS), -1).cumsum(axis=1)
+
+
+def laps_of(batches: Iterable[pd.DataFrame]) -> np.ndarray:
+    """The ``INPUT_COLUMNS`` of all batches as rows of one array."""
+    return np.concatenate([np.stack([b[c].astype("int64").to_numpy() for c in INPUT_COLUMNS]) for b in batches], axis=1)
+
+
+def merge_laps(*parts: np.ndarray) -> np.ndarray:
+    """A race's laps by driver and lap, one column each; of a lap that came again, the newest."""
+    laps = np.concatenate(parts, axis=1)
+    laps = laps[:, np.lexsort((laps[1], laps[0]))]  # a stable sort: the newest comes last
+    again = (laps[0, 1:] == laps[0, :-1]) & (laps[1, 1:] == laps[1, :-1])
+    return laps[:, np.append(~again, True)]
+
+
+def _derived(laps: np.ndarray, pit_window: int) -> dict[str, np.ndarray]:
+    """``DERIVED`` for laps sorted by driver and lap; NaN where a car has no previous lap."""
+    driver, lap, total, pit = laps
+    rows = np.arange(len(lap))
+    order = np.lexsort((driver, total, lap))
+    by_lap = lap[order]
+    first = np.searchsorted(by_lap, by_lap)
+    position, gap = np.empty_like(lap), np.empty_like(lap)
+    position[order] = rows - first + 1
+    gap[order] = total[order] - total[order][first]
+    last_pit = np.append(-1, np.maximum.accumulate(np.where(pit != 0, rows, -1))[:-1])
+    stint = np.where(last_pit >= np.searchsorted(driver, driver), lap - lap[last_pit], lap)
+    follows = np.append(False, (driver[1:] == driver[:-1]) & (lap[1:] == lap[:-1] + 1))
+    change = lambda now, sign: np.where(follows, sign * (now - np.roll(now, 1)), np.nan)
+    return dict(zip(DERIVED, (position, gap, stint, change(position, -1), change(gap, 1), stint == pit_window), strict=True))
 
 
 def derive(race: pd.DataFrame, pit_window: int = DEFAULT_PIT_WINDOW) -> pd.DataFrame:
-    """Recompute a race's derived columns from its laps (driverId, lap, cumulative_ms, pit_flag)."""
-    df = race.sort_values(["lap", "cumulative_ms", "driverId"], kind="mergesort").reset_index(drop=True)
-    df["position"] = df.groupby("lap").cumcount().astype("int64") + 1
-    df["gap_to_leader_ms"] = df["cumulative_ms"] - df.groupby("lap")["cumulative_ms"].transform("min")
-    df = df.sort_values(["driverId", "lap"], kind="mergesort").reset_index(drop=True)
-    pit_lap = df["lap"].where(df["pit_flag"].astype(bool))
-    prev_pit = pit_lap.groupby(df["driverId"]).shift(1)
-    prev_pit = prev_pit.groupby(df["driverId"]).ffill()
-    df["stint_lap"] = np.where(prev_pit.notna(), df["lap"] - prev_pit.fillna(0), df["lap"]).astype("int64")
-    prev = df[["driverId", "lap", "position", "gap_to_leader_ms"]].copy()
-    prev["lap"] = prev["lap"] + 1
-    prev = prev.rename(columns={"position": "_pp", "gap_to_leader_ms": "_pg"})
-    df = df.merge(prev, on=["driverId", "lap"], how="left")
-    df["places_gained"] = (df["_pp"] - df["position"]).astype("Int64")
-    df["gap_change_ms"] = (df["gap_to_leader_ms"] - df["_pg"]).astype("Int64")
-    df["pit_window"] = df["stint_lap"] == pit_window
-    return df.drop(columns=["_pp", "_pg"])
-
-
-def _changed(new: pd.DataFrame, old: pd.DataFrame | None) -> pd.DataFrame:
-    if old is None or old.empty:
-        return new
-    keyed = new.merge(
-        old[["driverId", "lap", *DERIVED, "pit_flag"]], on=["driverId", "lap"], how="left", suffixes=("", "_old"),
-        indicator=True,
-    )
-    differs = keyed["_merge"] == "left_only"
-    for c in [*DERIVED, "pit_flag"]:
-        a, b = keyed[c], keyed[f"{c}_old"]
-        differs |= ~((a == b).fillna(False) | (a.isna() & b.isna()))
-    return new[differs.to_numpy()]
+    """A race's laps (driverId, lap, cumulative_ms, pit_flag), one row per driver and lap, with their derived columns."""
+    df = race.sort_values(["driverId", "lap"], kind="mergesort").reset_index(drop=True)
+    found = _derived(laps_of([df]), pit_window)
+    return df.assign(**found).astype({"places_gained": "Int64", "gap_change_ms": "Int64"})
+
+
+def _changed(laps: np.ndarray, new: dict[str, np.ndarray], old_laps: np.ndarray, old: dict[str, np.ndarray]) -> np.ndarray:
+    """Which laps are new or have other values than before."""
+    # Laps are never taken away and both are sorted, so the old ones appear among the new in the same order.
+    known = pd.MultiIndex.from_arrays(old_laps[:2])
+    kept = pd.MultiIndex.from_arrays(laps[:2]).isin(known)
+    differs = ~kept
+    differs[kept] = laps[3, kept] != old_laps[3]
+    for name in DERIVED:
+        a, b = new[name][kept], old[name]
+        differs[kept] |= (a != b) & ~((a != a) & (b != b))
+    return differs
 
 
 def make_race_updater(pit_window: int = DEFAULT_PIT_WINDOW):
     """The per-race state function for ``applyInPandasWithState``."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        incoming = pd.concat([b[INPUT_COLUMNS] for b in batches], ignore_index=True)
-        old = _from_bytes(state.get[0]) if state.exists else None
-        laps = incoming if old is None else pd.concat(
-            [old[INPUT_COLUMNS], incoming], ignore_index=True
-        )
-        laps = laps.drop_duplicates(["driverId", "lap"], keep="last")
-        derived = derive(laps[["driverId", "lap", "cumulative_ms", "pit_flag", "lap_timestamp"]], pit_window)
-        out = _changed(derived, old)
-        state.update((_to_bytes(derived),))
-        if not out.empty:
-            result = pd.DataFrame(
+        old = unpack(state.get[0]) if state.exists else None
+        laps = merge_laps(*([] if old is None else [old]), laps_of(batches))
+        state.update((pack(laps),))
+        found = _derived(laps, pit_window)
+        out = slice(None) if old is None else _changed(laps, found, old, _derived(old, pit_window))
+        if laps[0, out].size:
+            yield pd.DataFrame(
                 {
                     "raceId": np.int64(key[0]),
-                    "lap": out["lap"].astype("int32"),
-                    "driverId": out["driverId"].astype("int64"),
-                    "position": out["position"].astype("int32"),
-                    "gap_to_leader_ms": out["gap_to_leader_ms"].astype("int64"),
-                    "stint_lap": out["stint_lap"].astype("int32"),
-                    "pit_flag": out["pit_flag"].astype(bool),
-                    "places_gained": out["places_gained"].astype("Int32"),
-                    "gap_change_ms": out["gap_change_ms"].astype("Int64"),
-                    "pit_window": out["pit_window"].astype(bool),
+                    "lap": laps[1, out].astype("int32"),
+                    "driverId": laps[0, out],
+                    "position": found["position"][out].astype("int32"),
+                    "gap_to_leader_ms": found["gap_to_leader_ms"][out],
+                    "stint_lap": found["stint_lap"][out].astype("int32"),
+                    "pit_flag": laps[3, out] != 0,
+                    "places_gained": pd.array(found["places_gained"][out], "Int32"),
+                    "gap_change_ms": pd.array(found["gap_change_ms"][out], "Int64"),
+                    "pit_window": found["pit_window"][out],
                 }
             )
-            yield result
 
     return update
 
