@@ -1,7 +1,7 @@
 """Where each car would rejoin if it stopped now, kept up to date lap by lap.
 
-Only cars on the same lap matter, so state is kept per race and lap: the cars that
-completed it and their times. New laps update theirs and leave all others alone.
+Only cars on the same lap matter. State is kept per race, as there are far fewer races than laps;
+new laps update the cars on theirs and leave all others alone.
 """
 
 from __future__ import annotations
@@ -15,27 +15,36 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from paddock.streaming import race_state
+
 OUTPUT_DDL = "raceId BIGINT, lap INT, driverId BIGINT, rejoin_position INT, places_lost INT, gap_ahead_ms BIGINT, gap_behind_ms BIGINT"
-STATE_DDL = "drivers ARRAY<BIGINT>, times ARRAY<BIGINT>"
 
 # The state function runs in Python workers that may not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def rejoin_rows(drivers: np.ndarray, times: np.ndarray, stop_ms: int) -> pd.DataFrame:
-    """For cars with these cumulative times after a lap, their place and gaps after a stop of ``stop_ms``."""
-    order = np.lexsort((drivers, times))
-    drivers, times = drivers[order], times[order]
+def rejoin_rows(drivers: np.ndarray, times: np.ndarray, stop_ms: int, laps: np.ndarray | None = None) -> pd.DataFrame:
+    """For cars with these cumulative times after a lap, their place and gaps after a stop of ``stop_ms``.
+
+    Cars of several laps can be given at once, with the ``laps`` they completed.
+    """
+    laps = np.zeros_like(drivers) if laps is None else laps
+    order = np.lexsort((drivers, times, laps))
+    drivers, times, laps = drivers[order], times[order], laps[order]
+    start, end = np.searchsorted(laps, laps), np.searchsorted(laps, laps, side="right")
     own = np.arange(len(times))
+    # Laps are laid one after the other on one axis, further apart than any car falls back.
+    axis = (start * (times.max() - times.min() + abs(stop_ms) + 1)) + times
     after = times + stop_ms
-    passed = np.searchsorted(times, after, side="right")  # cars ahead, and the car itself
+    passed = np.searchsorted(axis, axis + stop_ms, side="right")  # behind the cars ahead and the car itself
     last = np.where(passed - 1 == own, passed - 2, passed - 1)
-    ahead = pd.Series(after - times[np.maximum(last, 0)], dtype="Int64").mask(last < 0)
-    behind = pd.Series(times[np.minimum(passed, len(times) - 1)] - after, dtype="Int64").mask(passed == len(times))
+    ahead = pd.Series(after - times[np.maximum(last, 0)], dtype="Int64").mask(last < start)
+    behind = pd.Series(times[np.minimum(passed, len(times) - 1)] - after, dtype="Int64").mask(passed == end)
     return pd.DataFrame(
         {
+            "lap": laps.astype("int32"),
             "driverId": drivers,
-            "rejoin_position": passed.astype("int32"),
+            "rejoin_position": (passed - start).astype("int32"),
             "places_lost": (passed - own - 1).astype("int32"),
             "gap_ahead_ms": ahead,
             "gap_behind_ms": behind,
@@ -47,13 +56,12 @@ def rejoin_updates(events: DataFrame, stop_ms: int) -> DataFrame:
     """Streaming updates: all cars of a lap whenever another car completes it. Laps may arrive in any order."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cars = dict(zip(*state.get, strict=True)) if state.exists else {}
-        for batch in batches:
-            cars.update(zip(batch["driverId"].tolist(), batch["cumulative_ms"].tolist(), strict=True))
-        state.update((list(cars), list(cars.values())))
-        rows = rejoin_rows(np.array(list(cars), np.int64), np.array(list(cars.values()), np.int64), stop_ms)
+        new = race_state.laps_of(batches)
+        laps = race_state.merge_laps(*([race_state.unpack(state.get[0])] if state.exists else []), new)
+        state.update((race_state.pack(laps),))
+        driver, lap, total, _ = laps[:, np.isin(laps[1], new[1])]
+        rows = rejoin_rows(driver, total, stop_ms, lap)
         rows.insert(0, "raceId", np.int64(key[0]))
-        rows.insert(1, "lap", np.int32(key[1]))
         yield rows
 
-    return events.groupBy("raceId", "lap").applyInPandasWithState(update, OUTPUT_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout)
+    return events.groupBy("raceId").applyInPandasWithState(update, OUTPUT_DDL, race_state.STATE_DDL, "update", GroupStateTimeout.NoTimeout)

@@ -67,3 +67,13 @@ def test_rejoin_of_a_lone_car_and_of_a_tie():
     assert tied["driverId"].tolist() == [1, 2, 3]
     assert tied["rejoin_position"].tolist() == [3, 3, 3] and tied["places_lost"].tolist() == [2, 1, 0]
     assert tied["gap_ahead_ms"].tolist() == [0, 0, 50_000] and tied["gap_behind_ms"].isna().all()
+
+
+def test_rejoins_of_several_laps_at_once_equal_each_lap_alone():
+    rng = np.random.default_rng(3)
+    laps, drivers = np.repeat([1, 2, 5], 9), np.tile(np.arange(9), 3)
+    times = laps * 90_000 + rng.integers(0, 60_000, 27)
+    together = rejoin_rows(drivers, times, 25_000, laps)
+    for lap in (1, 2, 5):
+        alone = rejoin_rows(drivers[laps == lap], times[laps == lap], 25_000).drop(columns="lap")
+        assert together[together["lap"] == lap].drop(columns="lap").reset_index(drop=True).equals(alone)
