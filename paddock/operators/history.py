@@ -70,9 +70,19 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, as_of: str, key: str, tracke
     return history.unionByName(kept_or_closed).unionByName(opened)
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Keyed merge: rows of ``updates`` replace matching keys of ``target``; new keys are inserted."""
-    return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*target.columns))
+def upsert(target: DataFrame, updates: DataFrame, keys: list[str], met: DataFrame | None = None) -> DataFrame:
+    """Keyed merge: rows of ``updates`` replace matching keys of ``target``; new keys are inserted.
+
+    ``met`` may name the values of the first key that ``updates`` has. If they are few, rows without them
+    stay where they are instead of being dealt out by all keys.
+    """
+    new = updates.select(*target.columns)
+    if met is None:
+        return target.join(updates.select(*keys), keys, "left_anti").unionByName(new)
+    kept = target.join(met, keys[0], "left_anti").unionByName(new)
+    if len(keys) == 1:
+        return kept
+    return kept.unionByName(target.join(met, keys[0], "left_semi").join(updates.select(*keys), keys, "left_anti"))
 
 
 def merge_into_partitions(
@@ -85,10 +95,15 @@ def merge_into_partitions(
     dynamic partition overwrite. The table is never read and overwritten by the
     same job, and repeating the merge gives the same table. ``keys`` must
     include the partition columns' source, so a key always maps to one partition.
+
+    Which partitions and first keys the updates have is written down first, beside
+    ``staging``. Spark then knows how few they are and need not shuffle the table to find their rows.
     """
     table = spark.read.parquet(table_path)
-    touched = updates.select(*[F.col(c).alias(f"_t_{c}") for c in partition_by]).distinct()
+    write_table(updates.select(keys[0], *partition_by).distinct(), f"{staging}_touched")
+    listed = spark.read.parquet(f"{staging}_touched")
+    touched = listed.select(*[F.col(c).alias(f"_t_{c}") for c in partition_by]).distinct()
     same = reduce(lambda a, b: a & b, [table[c].eqNullSafe(touched[f"_t_{c}"]) for c in partition_by])
     current = table.join(touched, same, "left_semi")
-    write_table(upsert(current, updates, keys), staging, partition_by=partition_by)
+    write_table(upsert(current, updates, keys, listed.select(keys[0]).distinct()), staging, partition_by=partition_by)
     reload_partitions(spark.read.schema(table.schema).parquet(staging).select(*table.columns), table_path, partition_by)
