@@ -48,10 +48,15 @@ def lap_events_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.lap_events(t.laps_s, t["races"], t["pit_stops"])
 
 
+def _files(spark: SparkSession, tables_dir: str) -> int:
+    """Stream files for the lap events of these tables, of which there are at most as many as lap rows."""
+    return ev.files_for(Tables(spark, tables_dir)["lap_times"].count(), REPLAY_FILES)
+
+
 def prepare_replay(spark: SparkSession, tables_dir: str, job: str) -> Replay:
     """Publish all lap events as stream files."""
     replay = Replay(run_folder(spark, job))
-    ev.publish_events(lap_events_of(spark, tables_dir), replay.input)
+    ev.publish_events(lap_events_of(spark, tables_dir), replay.input, files=_files(spark, tables_dir))
     return replay
 
 
@@ -244,7 +249,7 @@ def live_podium_chance(spark: SparkSession, tables_dir: str, first_year: int = 2
     of_years = lambda years: events.join(t["races"].filter(years), "raceId", "left_semi")
     past = podium_chance.podium_history(of_years(F.col("year") < first_year), t["results"])
     past.write.parquet(f"{replay.root}/history")  # Every trigger reads it.
-    ev.publish_events(of_years(F.col("year").between(first_year, last_year)), replay.input)
+    ev.publish_events(of_years(F.col("year").between(first_year, last_year)), replay.input, files=_files(spark, tables_dir))
     board = race_state.race_updates(ev.lap_event_stream(spark, replay.input))
     updates = podium_chance.with_chances(board, spark.read.parquet(f"{replay.root}/history"))
     sinks.run_to_end(sinks.start_keyed_sink(updates, replay.sink("chances"), replay.checkpoint("chances")))

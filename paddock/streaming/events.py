@@ -37,7 +37,8 @@ LAP_EVENT_SCHEMA = StructType(
     ]
 )
 LAP_EVENT_COLUMNS = [f.name for f in LAP_EVENT_SCHEMA.fields]
-FILE_ROWS = 1_000_000
+# A stream takes in one file at a time, and each time has a fixed cost: large files keep it small beside the laps' own.
+FILE_ROWS = 10_000_000
 
 
 def race_starts(races: DataFrame) -> DataFrame:
@@ -102,13 +103,17 @@ def stage_events(events: DataFrame, staging: str, cuts: list[int]) -> int:
     return len(cuts) + 1
 
 
-def publish_events(events: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write events as stream files, each a stretch of event time in order.
+def files_for(rows: int, least: int = 1) -> int:
+    """How many files to publish so many events in; with some room, as stretches of event time are cut by a sample."""
+    return max(least, -(-rows * 4 // (FILE_ROWS * 3)))
 
-    Tasks write side by side; their number and that of the files grow with the
-    events, and no file exceeds ``FILE_ROWS``.
+
+def publish_events(events: DataFrame, folder: str, mode: str = "errorifexists", files: int = 1) -> None:
+    """Write events as so many stream files, each a stretch of event time in order.
+
+    Tasks write side by side, a file each; a stretch with more than ``FILE_ROWS`` events gets several.
     """
-    ordered = events.select(*LAP_EVENT_COLUMNS).repartitionByRange("lap_timestamp").sortWithinPartitions("lap_timestamp")
+    ordered = events.select(*LAP_EVENT_COLUMNS).repartitionByRange(files, "lap_timestamp").sortWithinPartitions("lap_timestamp")
     ordered.write.mode(mode).option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
 
 
@@ -116,7 +121,8 @@ def publish_slices(spark: SparkSession, staging: str, folder: str, slices) -> No
     """Append the given staged slices to a stream folder, one write after the other, so that a stream meets them in order."""
     staged = spark.read.schema(LAP_EVENT_DDL + ", slice INT").parquet(staging)
     for s in slices:
-        publish_events(staged.filter(F.col("slice") == s), folder, "append")
+        part = staged.filter(F.col("slice") == s)
+        publish_events(part, folder, "append", files_for(part.count()))
 
 
 def lap_event_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import itertools
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paddock.operators import graph, sequences
-from paddock.sources import job_folder, read_lap_lines, read_source
+from paddock.operators import graph, history, sequences
+from paddock.sources import job_folder, read_lap_lines, read_source, run_folder
 from paddock.streaming import events, race_state, sinks
 
 
@@ -68,3 +69,32 @@ def test_stored_types_are_converted(spark, tmp_path):
 
 def test_a_job_keeps_one_folder_per_source(spark):
     assert job_folder(spark, "lake", "/a") == job_folder(spark, "lake", "/a") != job_folder(spark, "lake", "/b")
+
+
+def test_a_race_takes_a_few_bytes_a_lap():
+    laps = np.array([(d, lap, lap * 90_000 + d * 700, lap == 20) for d in range(20) for lap in range(1, 61)], np.int64).T
+    packed = race_state.pack(laps)
+    assert len(packed) < 10 * laps.shape[1] and (race_state.unpack(packed) == laps).all()
+
+
+def test_stream_files_follow_the_events_not_the_cores(spark):
+    assert events.files_for(1_000) == 1 and events.files_for(1_000, least=8) == 8
+    assert events.files_for(100 * events.FILE_ROWS) < 150
+    root = run_folder(spark, "test_files")
+    laps = spark.range(800).selectExpr("1L AS raceId", "id AS driverId", "1 AS lap", "1 AS lap_time_ms", "id AS cumulative_ms", "timestamp_seconds(id) AS lap_timestamp", "false AS pit_flag", "CAST(id % 2 AS INT) AS slice")
+    laps.repartition(6).write.partitionBy("slice").parquet(f"{root}/staged")
+    events.publish_slices(spark, f"{root}/staged", f"{root}/in", range(2))
+    assert len(spark.read.parquet(f"{root}/in").inputFiles()) == 2
+
+
+def test_a_merge_leaves_rows_of_other_races_unshuffled(spark):
+    table, staging = f"{(root := run_folder(spark, 'test_merge'))}/laps", f"{root}/staging"
+    rows = [(race, lap, 2000 + (race or 0) % 2, 100) for race in (1, 2, 3, None) for lap in (1, 2)]
+    spark.createDataFrame(rows, "raceId INT, lap INT, year INT, ms INT").write.partitionBy("year").parquet(table)
+    updates = spark.createDataFrame([(1, 2, 2001, 7), (1, 3, 2001, 8)], "raceId INT, lap INT, year INT, ms INT")
+    for _ in range(2):
+        history.merge_into_partitions(spark, table, updates, ["raceId", "lap"], ["year"], staging)
+    want = {r for r in rows if r[:2] != (1, 2)} | {(1, 2, 2001, 7), (1, 3, 2001, 8)}
+    got = spark.read.parquet(table).select("raceId", "lap", "year", "ms").collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    assert {r.raceId for r in spark.read.parquet(f"{staging}_touched").collect()} == {1}
