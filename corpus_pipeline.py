@@ -39,10 +39,13 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
+    """Of each group of near copies keep the document with the smallest id.
+
+    Ids are joined by sorting: there are nearly as many as documents, and Spark would send them all through its driver.
+    """
     named = docs.withColumn("_id", _identity())
     first = simhash.near_duplicates(named, SHINGLE_WORDS, MAX_BITS, key="_id").select(F.col("component_id").alias("_first")).distinct()
-    return _one_of_each(named.join(first, F.col("_id").eqNullSafe(F.col("_first")), "left_semi")).select(*docs.columns)
+    return _one_of_each(named.join(first.hint("merge"), F.col("_id").eqNullSafe(F.col("_first")), "left_semi")).select(*docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Repeat or leave out documents so that the sources have their target weights."""
     named = docs.withColumn("_id", _identity())
     copies = mixing.mix(named, MIX_WEIGHTS, key="_id").groupBy(F.col("_id").alias("_same")).agg(F.sum("copies").cast("int").alias("_copies"))
-    taken = _one_of_each(named).join(copies.filter("_copies > 0"), F.col("_id").eqNullSafe(F.col("_same")))
+    taken = _one_of_each(named).join(copies.filter("_copies > 0").hint("merge"), F.col("_id").eqNullSafe(F.col("_same")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 

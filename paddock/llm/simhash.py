@@ -120,17 +120,18 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int, key: str = "doc_
     ``component_id``, the smallest key reachable (itself included). Null and wordless
     texts have fingerprint 0 and link like any other. Repeated rows keep a row each;
     an empty table gives an empty result; a null key never becomes a component's
-    name unless all its keys are null. Other columns are not read.
+    name unless all its keys are null. Other columns are not read. What grows with the
+    documents is joined by sorting, so that none of it passes through Spark's driver.
     """
     prints = cut(with_fingerprints(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), shingle, "_text").drop("_text"))
     roots = components(close_pairs_forest(prints, radius))
     first = prints.groupBy("fingerprint").agg(F.min("_key").alias("least"))
-    linked = first.join(roots, first["fingerprint"] == roots["node"], "left").select(
+    linked = first.join(roots.hint("merge"), first["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     named = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    ids = linked.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select(F.col("_key").alias(key), "fingerprint", "component_id")
+    ids = linked.join(named.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(ids.hint("merge"), "fingerprint").select(F.col("_key").alias(key), "fingerprint", "component_id")
 
 
 def hex_digits(value: Column) -> Column:

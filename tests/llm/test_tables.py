@@ -194,6 +194,14 @@ def test_pipeline_stages_keep_the_tables_own_columns(spark, odd_docs):
         assert left.select(*own).distinct().collect() == [tuple(own.values())]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.one_per_group, corpus_pipeline.mixed_sources])
+def test_document_ids_are_not_sent_to_every_machine(spark, odd_docs, stage):
+    kept = stage(spark, odd_docs, "")
+    assert kept.collect()  # the plan is final once it has run
+    ids = [line for line in kept._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastExchange" in line and "digest" in line]
+    assert not ids
+
+
 def test_a_group_offers_each_member_its_nearest_new_pairs():
     x = np.random.default_rng(3).normal(size=(50, 8)).astype(np.float32)
     codes, away = neighbours.encode(x), neighbours.apart(x, x)
