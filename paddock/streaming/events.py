@@ -38,7 +38,9 @@ LAP_EVENT_SCHEMA = StructType(
 )
 LAP_EVENT_COLUMNS = [f.name for f in LAP_EVENT_SCHEMA.fields]
 # A stream takes in one file at a time, and each time has a fixed cost: large files keep it small beside the laps' own.
-FILE_ROWS = 10_000_000
+FILE_ROWS = 25_000_000
+# Tasks share a file by its row groups; with Spark's default size it would have one or two.
+ROW_GROUP_BYTES = 8 << 20
 
 
 def race_starts(races: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def publish_events(events: DataFrame, folder: str, mode: str = "errorifexists",
     Tasks write side by side, a file each; a stretch with more than ``FILE_ROWS`` events gets several.
     """
     ordered = events.select(*LAP_EVENT_COLUMNS).repartitionByRange(files, "lap_timestamp").sortWithinPartitions("lap_timestamp")
-    ordered.write.mode(mode).option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
+    ordered.write.mode(mode).option("maxRecordsPerFile", FILE_ROWS).option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
 
 
 def publish_slices(spark: SparkSession, staging: str, folder: str, slices) -> None:

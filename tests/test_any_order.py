@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import tempfile
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -36,6 +38,22 @@ def test_laps_in_any_order_give_one_race_table(spark):
     assert _race_table(spark, [laps[1::2], laps[::2]]) == in_order
 
 
+def test_races_that_share_a_state_stay_apart(spark):
+    laps = [(race, car, lap, lap * 90_000 + car * race, lap == race % 3) for race in (1, 2, 3, 40) for car in (1, 2) for lap in (1, 2, 3)]
+    together = _race_table(spark, [laps[::2], laps[1::2]])
+    alone = [_race_table(spark, [[lap for lap in laps if lap[0] == race]]) for race in (1, 2, 3, 40)]
+    assert together == sorted(itertools.chain(*alone), key=str)
+
+
+def test_tasks_share_a_stream_file(spark, monkeypatch):
+    monkeypatch.setattr(events, "ROW_GROUP_BYTES", 64 << 10)
+    laps = spark.range(200_000).selectExpr("id AS raceId", "id AS driverId", "1 AS lap", "1 AS lap_time_ms", "id AS cumulative_ms", "timestamp_millis(id) AS lap_timestamp", "false AS pit_flag")
+    folder = run_folder(spark, "test_groups")
+    events.publish_events(laps, folder)
+    (file,) = glob.glob(f"{folder.removeprefix('file:')}/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 8
+
+
 @pytest.mark.parametrize("chunk", [3, 100])
 def test_null_keys_keep_their_rows(spark, chunk):
     rows = spark.createDataFrame([(None if i % 3 else 1, i) for i in range(30)], "k BIGINT, id BIGINT")
