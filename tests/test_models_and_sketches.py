@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import duck
-from paddock.models import metrics
+from paddock.models import metrics, pipelines
 from paddock.plans import analytics, modeling
 
 
@@ -201,3 +201,18 @@ def test_model_jobs_report_holdout_auc(spark, data_root):
     q3 = {r.model: r for r in modeling.q3_model_job(spark, sf).collect()}
     assert set(q3) == {"logistic", "random_forest"}
     assert all(0.6 <= r.test_auc <= 1.0 for r in q3.values())
+
+
+def test_validation_scores_shorter_boosting_without_fitting_it(spark, monkeypatch):
+    rows = spark.range(600).selectExpr(
+        "id AS resultId", "id div 10 AS raceId", "id % 3 AS constructorId", "id % 4 AS circuitId", "int(id * 7 % 20 + id % 3 < 9) AS is_podium",
+        "id * 7 % 20 AS grid", "id * 3 % 17 AS qualifying_position", "id % 13 AS gap_best_ms", "0.5 AS circuit_podium_rate", "id % 11 AS pre_race_position", "id % 2 AS prior_pit_stops",
+    )
+    fitted, fit = [], pipelines.GBTClassifier._fit
+    monkeypatch.setattr(pipelines.GBTClassifier, "_fit", lambda self, df: fitted.append(self.getMaxIter()) or fit(self, df))
+    boosting = pipelines.boosted_trees().setMaxDepth(2)
+    _, both = pipelines.cross_validate(rows, pipelines.PODIUM_SPEC, boosting, [{"maxIter": 2}, {"maxIter": 5}], k=3)
+    assert sorted(fitted[:3]) == [5, 5, 5] and len(fitted) == 4
+    for params, auc in both:
+        _, ((_, alone),) = pipelines.cross_validate(rows, pipelines.PODIUM_SPEC, boosting, [params], k=3)
+        assert auc == pytest.approx(alone, abs=1e-9)
