@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.laps import reduce_laps
+from paddock.operators.laps import deal_laps, reduce_laps
 
 CAR = ["raceId", "driverId"]
 
@@ -21,19 +21,17 @@ def _rivals(field: str, beaten: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(field, beaten)).cast("long")
 
 
-def car_positions(lap_times: DataFrame) -> DataFrame:
-    """One position per race, driver and lap: the smallest above 0."""
-    return lap_times.filter("position > 0").groupBy(*CAR, "lap").agg(F.min("position").alias("position"))
-
-
 def race_debrief(results: DataFrame, lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Places that each car won and lost at the start, by passing on track, and around pit stops.
 
     Covers races with pit stops. A pass needs positions of both cars on two laps in a row; it is around a stop if
     either car stopped on one of these laps.
     """
-    stops = pit_stops.select(*CAR, "lap", F.lit(True).alias("pitted")).distinct()
-    placed = car_positions(lap_times).join(pit_stops.select("raceId").distinct(), "raceId", "left_semi").join(stops, [*CAR, "lap"], "left")
+    stops = pit_stops.select(*CAR, "lap", F.lit(None).cast("int").alias("position"), F.lit(True).alias("pitted"))
+    ran = lap_times.filter("position > 0").select(*CAR, "lap", "position", F.lit(None).cast("boolean").alias("pitted"))
+    # One position per race, driver and lap, the smallest. Whole races stay together from here on.
+    each = deal_laps(ran.unionByName(stops), lap_times.count(), "raceId").groupBy(*CAR, "lap").agg(F.min("position").alias("position"), F.max("pitted").alias("pitted"))
+    placed = each.filter("position IS NOT NULL").join(pit_stops.select("raceId").distinct(), "raceId", "left_semi")
     laps = Window.partitionBy(*CAR).orderBy("lap")
     follows = F.lag("lap").over(laps) == F.col("lap") - 1
     moves = placed.select(
