@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.laps import deal_laps
 from paddock.operators.sequences import join_null_safe, running_totals
 
 MOST_STOPS = 3
@@ -17,12 +18,12 @@ MOST_STOPS = 3
 def stint_laps(silver_laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Laps and pit laps of races with known stops: race, driver, lap, ``lap_time_ms``, ``pit``, ``stint`` and ``fitted``.
 
-    Repeated laps and stops collapse before the shuffle. A pit lap ends its stint and
+    Repeated laps and stops collapse. A pit lap ends its stint and
     has no ``lap_time_ms`` if its lap is not in the lap table. ``fitted`` marks laps that show wear.
     """
     laps = silver_laps.select("raceId", "driverId", "lap", "lap_time_ms", F.lit(False).alias("pit"))
     stops = pit_stops.select("raceId", "driverId", "lap", F.lit(None).cast("int").alias("lap_time_ms"), F.lit(True).alias("pit"))
-    each = laps.unionByName(stops).groupBy("raceId", "driverId", "lap").agg(F.min("lap_time_ms").alias("lap_time_ms"), F.max("pit").alias("pit"))
+    each = deal_laps(laps.unionByName(stops), silver_laps.count(), "raceId").groupBy("raceId", "driverId", "lap").agg(F.min("lap_time_ms").alias("lap_time_ms"), F.max("pit").alias("pit"))
     known = each.join(pit_stops.select("raceId").distinct(), "raceId", "left_semi")
     earlier = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
     return known.withColumns(
