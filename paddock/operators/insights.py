@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import era_from_year, lap_time_to_ms
+from paddock.operators.laps import deal_laps
 
 # Status values counted as mechanical failures (matched trimmed and case-folded).
 MECHANICAL_STATUSES = [
@@ -130,7 +131,7 @@ def undercut_pioneers(lap_times: DataFrame, pit_stops: DataFrame, results: DataF
     range condition.
     """
     pos = (
-        lap_times.filter(F.col("position") > 0)
+        deal_laps(lap_times.filter(F.col("position") > 0).select("raceId", "driverId", "lap", "position"), lap_times.count(), "raceId", "driverId", "lap")
         .groupBy("raceId", "driverId", "lap")
         .agg(F.min("position").alias("position"))
     )
