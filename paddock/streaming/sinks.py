@@ -10,12 +10,33 @@ the latest row per key (merge on read).
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.operators.ranking import first_rows
+from paddock.sources.sinks import run_folder, write_table
+
+# How many parts of a query's state each core keeps, at most.
+STATE_PARTS = 4
+
+
+@contextmanager
+def few_state_parts(spark: SparkSession) -> Iterator[None]:
+    """A query that starts in here splits its state by the cores, not by the session's shuffle partitions if these are more.
+
+    Every part costs each micro-batch a task with a Python worker, a state file and a report to the driver, even for a few laps.
+    """
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, min(int(usual), STATE_PARTS * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
 
 
 def run_to_end(query: StreamingQuery, stop_after: int | None = None) -> StreamingQuery:
@@ -75,31 +96,31 @@ def fan_out_writer(targets: dict[str, object]):
 
 
 def start_fan_out(stream: DataFrame, targets: dict[str, object], checkpoint: str, output_mode: str = "update"):
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(fan_out_writer(targets))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(fan_out_writer(targets))
+    with few_state_parts(stream.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def start_keyed_sink(
     stream: DataFrame, path: str, checkpoint: str, output_mode: str = "update", reduce=None
 ) -> StreamingQuery:
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(epoch_writer(path, reduce))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(epoch_writer(path, reduce))
+    with few_state_parts(stream.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], newest_first: list | None = None) -> DataFrame:
-    """Current table of a keyed sink: per key, the row of the newest epoch (ties by ``newest_first``)."""
-    rows = spark.read.parquet(path)
-    return first_rows(rows, keys, [*(newest_first or []), F.desc("epoch")]).drop("epoch")
+    """Current table of a keyed sink: per key, the row of the newest epoch (ties by ``newest_first``).
+
+    An epoch has each key once. So only values of the first key that came in several epochs can have outdated rows; they are
+    written down first, so that Spark knows how few they are and leaves all other rows where they are.
+    """
+    rows, listed, first = spark.read.parquet(path), run_folder(spark, "updated_keys"), F.col(keys[0])
+    spans = rows.groupBy(first.alias("_updated")).agg(F.min("epoch").alias("_from"), F.max("epoch").alias("_to"))
+    write_table(spans.filter("_from < _to").select("_updated"), listed)
+    updated, met = spark.read.parquet(listed), first.eqNullSafe(F.col("_updated"))
+    newest = first_rows(rows.join(updated, met, "left_semi"), keys, [*(newest_first or []), F.desc("epoch")])
+    return rows.join(updated, met, "left_anti").unionByName(newest).drop("epoch")
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], newest_first: list | None = None) -> DataFrame:
