@@ -27,6 +27,7 @@ RACE_KEYS = ["raceId", "lap", "driverId"]
 @dataclass
 class Replay:
     root: str
+    files_at_once: int = 1
 
     @property
     def staging(self) -> str:
@@ -42,6 +43,9 @@ class Replay:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return ev.lap_event_stream(spark, self.input, self.files_at_once)
+
 
 def lap_events_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
@@ -55,8 +59,10 @@ def _files(spark: SparkSession, tables_dir: str) -> int:
 
 def prepare_replay(spark: SparkSession, tables_dir: str, job: str) -> Replay:
     """Publish all lap events as stream files."""
-    replay = Replay(run_folder(spark, job))
-    ev.publish_events(lap_events_of(spark, tables_dir), replay.input, files=_files(spark, tables_dir))
+    files = _files(spark, tables_dir)
+    replay = Replay(run_folder(spark, job), ev.files_at_once(files, REPLAY_FILES))
+    cuts = ev.event_time_cuts(Tables(spark, tables_dir)["races"], files)
+    ev.publish_events(lap_events_of(spark, tables_dir), replay.input, cuts=cuts)
     return replay
 
 
@@ -67,8 +73,7 @@ def lap_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _audit(spark: SparkSession, replay: Replay) -> None:
-    stream = ev.lap_event_stream(spark, replay.input)
-    sinks.run_to_end(sinks.start_audit_log(stream, replay.sink("audit"), replay.checkpoint("audit")))
+    sinks.run_to_end(sinks.start_audit_log(replay.stream(spark), replay.sink("audit"), replay.checkpoint("audit")))
 
 
 def stream_lap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +129,7 @@ def stream_late_drop(spark: SparkSession, tables_dir: str, n_files: int = REPLAY
     slice_no = sum((F.when(F.col("_arrival") >= F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
     staged = events.withColumn("slice", slice_no.cast("int")).drop("_arrival")
     staged.write.mode("overwrite").partitionBy("slice").parquet(replay.staging)
-    ev.publish_slices(spark, replay.staging, replay.input, range(n_files))
+    ev.publish_slices(spark, replay.staging, replay.input, range(n_files), ev.TRIGGER_ROWS)
     stream = windowed_laps(ev.lap_event_stream(spark, replay.input))
     sinks.run_to_end(sinks.start_keyed_sink(stream, replay.sink("windows"), replay.checkpoint("windows")))
     windows = sinks.read_latest(spark, replay.sink("windows"), ["window_start", "raceId", "driverId"])
@@ -137,7 +142,7 @@ def stream_late_drop(spark: SparkSession, tables_dir: str, n_files: int = REPLAY
 
 def _race_updates(spark: SparkSession, replay: Replay, pit_window: int) -> DataFrame:
     """Changed rows of the race table. Its state has no timeout, so laps behind the watermark still count."""
-    return race_state.race_updates(ev.lap_event_stream(spark, replay.input).withWatermark("lap_timestamp", WATERMARK), pit_window)
+    return race_state.race_updates(replay.stream(spark).withWatermark("lap_timestamp", WATERMARK), pit_window)
 
 
 def _run_race_queries(spark: SparkSession, replay: Replay, pit_window: int, stop_after: int | None = None) -> None:
@@ -145,8 +150,7 @@ def _run_race_queries(spark: SparkSession, replay: Replay, pit_window: int, stop
 
     With ``stop_after``, each query is stopped once it has taken in so many more files, whatever it is doing then.
     """
-    stream = ev.lap_event_stream(spark, replay.input)
-    sinks.run_to_end(sinks.start_audit_log(stream, replay.sink("audit"), replay.checkpoint("audit")), stop_after)
+    sinks.run_to_end(sinks.start_audit_log(replay.stream(spark), replay.sink("audit"), replay.checkpoint("audit")), stop_after)
     targets = {replay.sink("race"): None, replay.sink("leaderboard"): sinks.latest_lap_per_car}
     updates = _race_updates(spark, replay, pit_window)
     sinks.run_to_end(sinks.start_fan_out(updates, targets, replay.checkpoint("race")), stop_after)
@@ -191,7 +195,7 @@ def stream_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_leaderboard_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each car's latest standing, published per trigger to a keyed sink."""
     replay = prepare_replay(spark, tables_dir, "leaderboard_sink")
-    board = race_state.race_updates(ev.lap_event_stream(spark, replay.input), race_state.DEFAULT_PIT_WINDOW)
+    board = race_state.race_updates(replay.stream(spark), race_state.DEFAULT_PIT_WINDOW)
     sinks.run_to_end(
         sinks.start_keyed_sink(
             board, replay.sink("leaderboard"), replay.checkpoint("leaderboard"), reduce=sinks.latest_lap_per_car
@@ -203,7 +207,8 @@ def stream_leaderboard_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restarted_replay(spark: SparkSession, tables_dir: str, n_files: int = 4, first: int = 2) -> Replay:
     """Run the race queries on the same checkpoints: to the end of the ``first`` slices, then over the
     others but stopped while files are left, then to the end."""
-    replay = Replay(run_folder(spark, "restart"))
+    files = ev.files_for(Tables(spark, tables_dir)["lap_times"].count(), n_files)
+    replay = Replay(run_folder(spark, "restart"), ev.files_at_once(files, n_files))
     cuts = ev.event_time_cuts(Tables(spark, tables_dir)["races"], n_files)
     slices = ev.stage_events(lap_events_of(spark, tables_dir), replay.staging, cuts)
     ev.publish_slices(spark, replay.staging, replay.input, range(first))
@@ -223,15 +228,15 @@ def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_pit_rejoin(spark: SparkSession, tables_dir: str, stop_ms: int = 25_000) -> DataFrame:
     """After every lap, where each car would rejoin if a stop cost it ``stop_ms``, and the gaps around it there."""
     replay = prepare_replay(spark, tables_dir, "pit_rejoin")
-    updates = rejoin.rejoin_updates(ev.lap_event_stream(spark, replay.input), stop_ms)
+    updates = rejoin.rejoin_updates(replay.stream(spark), stop_ms)
     sinks.run_to_end(sinks.start_keyed_sink(updates, replay.sink("rejoin"), replay.checkpoint("rejoin")))
     return sinks.read_latest(spark, replay.sink("rejoin"), RACE_KEYS)
 
 
-def follow_races(spark: SparkSession, replay: Replay, files_per_trigger: int | None = 1) -> merging.MergingTable:
+def follow_races(spark: SparkSession, replay: Replay, files_per_trigger: int | None = None) -> merging.MergingTable:
     """Take in all laps that have arrived since the last run; the table can be read at any time meanwhile."""
     table = merging.MergingTable(spark, replay.sink("races"), classification.CAR_DDL, classification.furthest_laps)
-    stream = ev.lap_event_stream(spark, replay.input, files_per_trigger).writeStream.foreachBatch(table.add)
+    stream = ev.lap_event_stream(spark, replay.input, files_per_trigger or replay.files_at_once).writeStream.foreachBatch(table.add)
     sinks.run_to_end(stream.option("checkpointLocation", replay.checkpoint("races")).trigger(availableNow=True).start())
     return table
 
@@ -245,12 +250,13 @@ def race_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_podium_chance(spark: SparkSession, tables_dir: str, first_year: int = 2022, last_year: int = 2024) -> DataFrame:
     """After every lap of these seasons, how often cars placed like that in earlier seasons reached the podium."""
     t = Tables(spark, tables_dir)
-    events, replay = lap_events_of(spark, tables_dir), Replay(run_folder(spark, "podium_chance"))
+    events, files = lap_events_of(spark, tables_dir), _files(spark, tables_dir)
+    replay = Replay(run_folder(spark, "podium_chance"), ev.files_at_once(files, REPLAY_FILES))
     of_years = lambda years: events.join(t["races"].filter(years), "raceId", "left_semi")
     past = podium_chance.podium_history(of_years(F.col("year") < first_year), t["results"])
     past.write.parquet(f"{replay.root}/history")  # Every trigger reads it.
-    ev.publish_events(of_years(F.col("year").between(first_year, last_year)), replay.input, files=_files(spark, tables_dir))
-    board = race_state.race_updates(ev.lap_event_stream(spark, replay.input))
+    ev.publish_events(of_years(F.col("year").between(first_year, last_year)), replay.input, files=files)
+    board = race_state.race_updates(replay.stream(spark))
     updates = podium_chance.with_chances(board, spark.read.parquet(f"{replay.root}/history"))
     sinks.run_to_end(sinks.start_keyed_sink(updates, replay.sink("chances"), replay.checkpoint("chances")))
     return sinks.read_latest(spark, replay.sink("chances"), RACE_KEYS)

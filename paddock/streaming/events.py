@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from paddock.functions import clock_time_to_seconds
+from paddock.operators.laps import deal_laps
 
 LAP_EVENT_DDL = (
     "raceId BIGINT, driverId BIGINT, lap INT, lap_time_ms INT, cumulative_ms BIGINT, "
@@ -37,8 +38,10 @@ LAP_EVENT_SCHEMA = StructType(
     ]
 )
 LAP_EVENT_COLUMNS = [f.name for f in LAP_EVENT_SCHEMA.fields]
-# A stream takes in one file at a time, and each time has a fixed cost: large files keep it small beside the laps' own.
-FILE_ROWS = 25_000_000
+# One task sorts and writes a file, so files are small. Each time a stream takes in files has a fixed cost,
+# so it takes several at a time, up to about ``TRIGGER_ROWS`` events.
+FILE_ROWS = 3_000_000
+TRIGGER_ROWS = 25_000_000
 # Tasks share a file by its row groups; with Spark's default size it would have one or two.
 ROW_GROUP_BYTES = 8 << 20
 
@@ -54,24 +57,20 @@ def race_starts(races: DataFrame) -> DataFrame:
 def lap_events(silver_laps: DataFrame, races: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """One event per (race, driver, lap) of races with a known start.
 
-    Lap rows and pit keys are first reduced per (race, driver, lap) with a
-    map-side combined aggregate, so repeated copies of one lap collapse before
-    any shuffle. The reduced laps (bounded per race) are then hash-partitioned
-    once by ``raceId``; the join to the race start and the running sum per driver
-    reuse that partitioning.
+    Lap rows and pit keys are dealt out once by ``raceId``. Repeated copies of a lap collapse
+    as they arrive there; the join to the race start and the running sum per driver reuse that partitioning.
     """
     laps = silver_laps.select("raceId", "driverId", "lap", "lap_time_ms", F.lit(False).alias("_pit"))
     pits = pit_stops.select(
         "raceId", "driverId", "lap", F.lit(None).cast("int").alias("lap_time_ms"), F.lit(True).alias("_pit")
     )
     per_lap = (
-        laps.unionByName(pits)
+        deal_laps(laps.unionByName(pits), silver_laps.count(), "raceId")
         .groupBy("raceId", "driverId", "lap")
         .agg(F.min("lap_time_ms").alias("lap_time_ms"), F.max("_pit").alias("pit_flag"))
         .filter(F.col("lap_time_ms").isNotNull())
-        .repartition("raceId")
     )
-    timed = per_lap.join(race_starts(races).repartition("raceId"), "raceId")
+    timed = per_lap.join(race_starts(races), "raceId")
     running = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     return (
         timed.withColumn("cumulative_ms", F.sum("lap_time_ms").over(running).cast("bigint"))
@@ -105,26 +104,33 @@ def stage_events(events: DataFrame, staging: str, cuts: list[int]) -> int:
     return len(cuts) + 1
 
 
-def files_for(rows: int, least: int = 1) -> int:
-    """How many files to publish so many events in; with some room, as stretches of event time are cut by a sample."""
-    return max(least, -(-rows * 4 // (FILE_ROWS * 3)))
+def files_for(rows: int, least: int = 1, file_rows: int | None = None) -> int:
+    """How many files to publish so many events in; with some room, as stretches of event time differ in size."""
+    return max(least, -(-rows * 4 // ((file_rows or FILE_ROWS) * 3)))
 
 
-def publish_events(events: DataFrame, folder: str, mode: str = "errorifexists", files: int = 1) -> None:
+def files_at_once(files: int, triggers: int) -> int:
+    """How many of these files a stream should take in at a time, in at least so many triggers if there are enough files."""
+    return max(1, min(TRIGGER_ROWS // FILE_ROWS, files // triggers))
+
+
+def publish_events(events: DataFrame, folder: str, mode: str = "errorifexists", files: int = 1, cuts: list[int] | None = None) -> None:
     """Write events as so many stream files, each a stretch of event time in order.
 
-    Tasks write side by side, a file each; a stretch with more than ``FILE_ROWS`` events gets several.
+    Tasks write side by side, a file each. Known ``cuts`` between the files spare a first pass over the events to find them.
     """
-    ordered = events.select(*LAP_EVENT_COLUMNS).repartitionByRange(files, "lap_timestamp").sortWithinPartitions("lap_timestamp")
-    ordered.write.mode(mode).option("maxRecordsPerFile", FILE_ROWS).option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
+    rows = events.select(*LAP_EVENT_COLUMNS)
+    parts = rows.repartitionByRange(files, "lap_timestamp") if cuts is None else rows.repartitionById(len(cuts) + 1, slice_of(cuts).cast("int"))
+    ordered = parts.sortWithinPartitions("lap_timestamp")
+    ordered.write.mode(mode).option("maxRecordsPerFile", TRIGGER_ROWS).option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
 
 
-def publish_slices(spark: SparkSession, staging: str, folder: str, slices) -> None:
+def publish_slices(spark: SparkSession, staging: str, folder: str, slices, file_rows: int | None = None) -> None:
     """Append the given staged slices to a stream folder, one write after the other, so that a stream meets them in order."""
     staged = spark.read.schema(LAP_EVENT_DDL + ", slice INT").parquet(staging)
     for s in slices:
         part = staged.filter(F.col("slice") == s)
-        publish_events(part, folder, "append", files_for(part.count()))
+        publish_events(part, folder, "append", files_for(part.count(), file_rows=file_rows))
 
 
 def lap_event_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
