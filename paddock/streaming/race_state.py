@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The state function returns its rows as one row of arrays: Spark takes each row back at a cost far above that of working it out.
 OUTPUT_DDL = (
-    "raceId BIGINT, lap INT, driverId BIGINT, position INT, gap_to_leader_ms BIGINT, stint_lap INT, "
-    "pit_flag BOOLEAN, places_gained INT, gap_change_ms BIGINT, pit_window BOOLEAN"
+    "raceId ARRAY<BIGINT>, lap ARRAY<INT>, driverId ARRAY<BIGINT>, position ARRAY<INT>, gap_to_leader_ms ARRAY<BIGINT>, stint_lap ARRAY<INT>, "
+    "pit_flag ARRAY<BOOLEAN>, places_gained ARRAY<DOUBLE>, gap_change_ms ARRAY<DOUBLE>, pit_window ARRAY<BOOLEAN>"
 )
 STATE_DDL = "packed BINARY"
 DERIVED = ["position", "gap_to_leader_ms", "stint_lap", "places_gained", "gap_change_ms", "pit_window"]
@@ -124,20 +125,19 @@ def make_race_updater(pit_window: int = DEFAULT_PIT_WINDOW):
         found = _derived(laps, pit_window)
         out = _changed(laps, found, old, _derived(old, pit_window)) if old.size else slice(None)
         if laps[0, out].size:
-            yield pd.DataFrame(
-                {
-                    "raceId": laps[0, out],
-                    "lap": laps[2, out].astype("int32"),
-                    "driverId": laps[1, out],
-                    "position": found["position"][out].astype("int32"),
-                    "gap_to_leader_ms": found["gap_to_leader_ms"][out],
-                    "stint_lap": found["stint_lap"][out].astype("int32"),
-                    "pit_flag": laps[4, out] != 0,
-                    "places_gained": pd.array(found["places_gained"][out], "Int32"),
-                    "gap_change_ms": pd.array(found["gap_change_ms"][out], "Int64"),
-                    "pit_window": found["pit_window"][out],
-                }
-            )
+            rows = {
+                "raceId": laps[0, out],
+                "lap": laps[2, out].astype("int32"),
+                "driverId": laps[1, out],
+                "position": found["position"][out].astype("int32"),
+                "gap_to_leader_ms": found["gap_to_leader_ms"][out],
+                "stint_lap": found["stint_lap"][out].astype("int32"),
+                "pit_flag": laps[4, out] != 0,
+                "places_gained": found["places_gained"][out],
+                "gap_change_ms": found["gap_change_ms"][out],
+                "pit_window": found["pit_window"][out],
+            }
+            yield pd.DataFrame({name: [values] for name, values in rows.items()})
 
     return update
 
@@ -145,6 +145,9 @@ def make_race_updater(pit_window: int = DEFAULT_PIT_WINDOW):
 def race_updates(events: DataFrame, pit_window: int = DEFAULT_PIT_WINDOW) -> DataFrame:
     """Streaming updates of the race table: changed (race, lap, driver) rows per micro-batch."""
     shared = events.select(*RACE_COLUMNS, F.floor(F.col("raceId") / RACES).alias("_races"))
-    return shared.groupBy("_races").applyInPandasWithState(
+    changed = shared.groupBy("_races").applyInPandasWithState(
         make_race_updater(pit_window), OUTPUT_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout
     )
+    rows = changed.select(F.inline(F.arrays_zip(*changed.columns)))
+    known = lambda name: F.when(~F.isnan(name), F.col(name))
+    return rows.withColumns({"places_gained": known("places_gained").cast("int"), "gap_change_ms": known("gap_change_ms").cast("bigint")})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from paddock.sources import run_folder
@@ -42,3 +43,13 @@ def test_only_updated_keys_are_compared(spark):
     latest = sinks.read_latest(spark, root, ["race", "car"])
     assert {tuple(row) for row in latest.collect()} == {(1, 1, "e"), (1, 2, "b"), (2, 1, "c"), (3, 1, "f"), (None, 1, "g")}
     assert "LeftAnti" in plan_text(latest)
+
+
+def test_the_state_function_returns_all_its_rows_as_one():
+    class State:
+        exists = False
+        update = staticmethod(lambda value: None)
+
+    laps = pd.DataFrame({"raceId": 1, "driverId": range(100), "lap": 1, "cumulative_ms": range(100), "pit_flag": False})
+    rows = list(race_state.make_race_updater()((0,), iter([laps]), State()))
+    assert [len(part) for part in rows] == [1] and list(rows[0].position[0]) == list(range(1, 101))
