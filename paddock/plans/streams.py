@@ -205,15 +205,17 @@ def stream_leaderboard_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restarted_replay(spark: SparkSession, tables_dir: str, n_files: int = 4, first: int = 2) -> Replay:
-    """Run the race queries on the same checkpoints: to the end of the ``first`` slices, then over the
-    others but stopped while files are left, then to the end."""
+    """Run the race queries on the same checkpoints: to the end of the ``first`` of ``n_files`` stretches of event time, then
+    over the others but stopped while files are left, then to the end. Many laps have several files to a stretch."""
     files = ev.files_for(Tables(spark, tables_dir)["lap_times"].count(), n_files)
     replay = Replay(run_folder(spark, "restart"), ev.files_at_once(files, n_files))
-    cuts = ev.event_time_cuts(Tables(spark, tables_dir)["races"], n_files)
-    slices = ev.stage_events(lap_events_of(spark, tables_dir), replay.staging, cuts)
-    ev.publish_slices(spark, replay.staging, replay.input, range(first))
+    cuts = ev.event_time_cuts(Tables(spark, tables_dir)["races"], files)
+    early = max(1, (len(cuts) + 1) * first // n_files)
+    ev.stage_events(lap_events_of(spark, tables_dir), replay.staging, cuts[early - 1 : early])
+    staged = spark.read.schema(ev.LAP_EVENT_DDL + ", slice INT").parquet(replay.staging)
+    ev.publish_events(staged.filter(F.col("slice") == 0), replay.input, "append", cuts=cuts[: early - 1])
     _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW)
-    ev.publish_slices(spark, replay.staging, replay.input, range(first, slices))
+    ev.publish_events(staged.filter(F.col("slice") == 1), replay.input, "append", cuts=cuts[early:])
     _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW, stop_after=1)
     _run_race_queries(spark, replay, race_state.DEFAULT_PIT_WINDOW)
     return replay

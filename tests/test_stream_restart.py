@@ -33,3 +33,13 @@ def test_a_stopped_query_leaves_input(spark, sf_dir):
 
     assert 0 < run(1) < 40
     assert run(None) == 40
+
+
+def test_files_of_a_stretch_are_written_side_by_side(spark, sf_dir, monkeypatch):
+    writes, publish = [], events.publish_events
+    monkeypatch.setattr(events, "FILE_ROWS", 10_000)
+    monkeypatch.setattr(events, "publish_events", lambda *args, **kwargs: (writes.append(args), publish(*args, **kwargs)))
+    monkeypatch.setattr(streams, "_run_race_queries", lambda *args, **kwargs: None)
+    replay = streams.restarted_replay(spark, sf_dir)
+    assert len(writes) == 2 and len(spark.read.parquet(replay.input).inputFiles()) > 4
+    assert_matches(spark.read.parquet(replay.input), sf_dir, "stream_lap_audit")
