@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# The state function returns its rows as one row of arrays: Spark takes each row back at a cost far above that of working it out.
 OUTPUT_DDL = (
     "raceId ARRAY<BIGINT>, lap ARRAY<INT>, driverId ARRAY<BIGINT>, position ARRAY<INT>, gap_to_leader_ms ARRAY<BIGINT>, stint_lap ARRAY<INT>, "
     "pit_flag ARRAY<BOOLEAN>, places_gained ARRAY<DOUBLE>, gap_change_ms ARRAY<DOUBLE>, pit_window ARRAY<BOOLEAN>"
@@ -42,6 +41,17 @@ RACES = 32
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def in_one_row(columns: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Rows of a state function as one row of arrays: Spark takes each row back at a cost far above that of working it out."""
+    return pd.DataFrame({name: [values] for name, values in columns.items()})
+
+
+def a_row_each(changed: DataFrame, nullable: dict[str, str]) -> DataFrame:
+    """Undo ``in_one_row``. Columns that may lack values come as doubles with NaN there and get the given types."""
+    rows = changed.select(F.inline(F.arrays_zip(*changed.columns)))
+    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)).cast(of) for name, of in nullable.items()})
+
+
 def pack(laps: np.ndarray) -> bytes:
     """Laps as bytes: a race's sorted columns change little from row to row, so their differences compress well."""
     return zlib.compress(np.diff(laps, axis=1, prepend=0).tobytes(), 1)
@@ -137,7 +147,7 @@ def make_race_updater(pit_window: int = DEFAULT_PIT_WINDOW):
                 "gap_change_ms": found["gap_change_ms"][out],
                 "pit_window": found["pit_window"][out],
             }
-            yield pd.DataFrame({name: [values] for name, values in rows.items()})
+            yield in_one_row(rows)
 
     return update
 
@@ -148,6 +158,4 @@ def race_updates(events: DataFrame, pit_window: int = DEFAULT_PIT_WINDOW) -> Dat
     changed = shared.groupBy("_races").applyInPandasWithState(
         make_race_updater(pit_window), OUTPUT_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout
     )
-    rows = changed.select(F.inline(F.arrays_zip(*changed.columns)))
-    known = lambda name: F.when(~F.isnan(name), F.col(name))
-    return rows.withColumns({"places_gained": known("places_gained").cast("int"), "gap_change_ms": known("gap_change_ms").cast("bigint")})
+    return a_row_each(changed, {"places_gained": "int", "gap_change_ms": "bigint"})

@@ -17,7 +17,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.streaming import race_state
 
-OUTPUT_DDL = "raceId BIGINT, lap INT, driverId BIGINT, rejoin_position INT, places_lost INT, gap_ahead_ms BIGINT, gap_behind_ms BIGINT"
+OUTPUT_DDL = (
+    "raceId ARRAY<BIGINT>, lap ARRAY<INT>, driverId ARRAY<BIGINT>, rejoin_position ARRAY<INT>, places_lost ARRAY<INT>, "
+    "gap_ahead_ms ARRAY<DOUBLE>, gap_behind_ms ARRAY<DOUBLE>"
+)
+GAPS = {"gap_ahead_ms": "bigint", "gap_behind_ms": "bigint"}
 
 # The state function runs in Python workers that may not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,6 +66,7 @@ def rejoin_updates(events: DataFrame, stop_ms: int) -> DataFrame:
         driver, lap, total, _ = laps[:, np.isin(laps[1], new[1])]
         rows = rejoin_rows(driver, total, stop_ms, lap)
         rows.insert(0, "raceId", np.int64(key[0]))
-        yield rows
+        yield race_state.in_one_row({c: rows[c].to_numpy("float64", na_value=np.nan) if c in GAPS else rows[c].to_numpy() for c in rows})
 
-    return events.groupBy("raceId").applyInPandasWithState(update, OUTPUT_DDL, race_state.STATE_DDL, "update", GroupStateTimeout.NoTimeout)
+    changed = events.groupBy("raceId").applyInPandasWithState(update, OUTPUT_DDL, race_state.STATE_DDL, "update", GroupStateTimeout.NoTimeout)
+    return race_state.a_row_each(changed, GAPS)
